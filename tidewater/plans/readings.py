@@ -95,11 +95,6 @@ def count_avg_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("ct"), F.avg(valid_double("tmp")).alias("avg_tmp"))
 
 
-COUNT_AVG_PER_SENSOR_SQL = """
-SELECT id, count(*) AS ct, avg(CASE WHEN isnan(tmp) THEN NULL ELSE tmp END) AS avg_tmp
-FROM (SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY seq) = 1)
-GROUP BY id
-"""
 
 
 def udaf_avg_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:

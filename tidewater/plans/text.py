@@ -34,18 +34,6 @@ def word_count_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return words.word_count(_words(spark, base_dir, LANDING))
 
 
-WORD_COUNT_FILES_SQL = """
-WITH lines AS (
-  SELECT line_id, line FROM text_lines
-  WHERE starts_with(source, 'landing/') AND line IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY line_id) = 1),
-trimmed AS (
-  SELECT line_id, line, regexp_replace(line, ' +$', '') AS t FROM lines),
-parts AS (
-  SELECT line_id, unnest(string_split(t, ' ')) AS word FROM trimmed
-  WHERE NOT (t = '' AND line <> ''))
-SELECT word, count(*) AS ct FROM parts GROUP BY word
-"""
 
 
 def word_running_count_files(spark: SparkSession, base_dir: str) -> DataFrame:
