@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tidewater.functions import user
 from tidewater.functions.strings import valid_double
 from tidewater.operators import alerts, lateness, quality, routing, running, windows
+from tidewater.operators.resources import (SensorCatalog, fahrenheit_with_id_check,
+                                           map_with_resource)
 from tidewater.sinks import topics
 from tidewater.sinks.relational import latest_per_key, merge_into
 from tidewater.sources import feed as feed_parsing
@@ -316,3 +318,10 @@ def docs_append_sink(spark: SparkSession, base_dir: str, sensor_id: str = "th_10
     """Typed documents of one sensor's readings; seq is the document identity."""
     df = routing.select_sensor(readings(spark, base_dir), sensor_id, ("seq", "id", "tmp"))
     return df.select("seq", "id", valid_double("tmp").alias("tmp"))
+
+
+def calibrated_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings in Fahrenheit with an id check, through a per-task resource."""
+    return map_with_resource(readings(spark, base_dir).select("seq", "id", "tmp"), SensorCatalog,
+                             fahrenheit_with_id_check, "seq long, id string, tmp_f double, id_ok boolean",
+                             lambda catalog: catalog.close())
