@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.strings import valid_double
-from tidewater.operators.ordered import DEFAULT_BUCKET_WIDTH, previous_rows, running_aggregates
+from tidewater.operators.ordered import DEFAULT_BUCKET_WIDTH, bucket_of, previous_rows
 
 
 def jump_alerts(df: DataFrame, jump: float = 10.0, key: str = "id", order: str = "seq",
@@ -42,25 +42,141 @@ def delayed_timers(df: DataFrame, delay_seconds: int = 5, key: str = "id",
     return rows.unionByName(timers)
 
 
-def _chain_alerts(delay: int):
-    def per_run(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in groups:
-            rows = rows.sort_values("seq")
-            clocks = rows["_c"].to_numpy(dtype=np.int64)
-            due = clocks[0] + delay
-            fired = []
-            for c in clocks[1:]:
-                if c >= due:
+
+
+# No-drop alert ------------------------------------------------------------------
+#
+# Per key, in delivery order: a due timer fires before a row at or after its
+# due time is handled; with no timer pending a row sets one at
+# ``clock + delay``; with one pending, a value strictly below the previous
+# one moves it there.  Pending timers fire at the end of input.
+#
+# The state machine is sequential per key, so a key's rows are cut into
+# ranges of the delivery position (buckets) and the work runs in three
+# passes over partitions sorted by (key, bucket, position):
+#
+# 1. each bucket is summarised by how it maps the pending timer entering it
+#    to the one leaving it.  The clock never decreases in delivery order, so
+#    an entering timer is due at most ``delay`` after the bucket's first
+#    clock and fires at one of the rows within ``delay`` of it; the summary
+#    lists those rows with the timer each one leaves at the bucket's end;
+# 2. per key, a fold over its (few) bucket summaries gives the timer and the
+#    previous value entering every bucket;
+# 3. each bucket replays its rows from that entering state and emits alerts.
+
+_SUMMARY = ("id string, _b long, first_c long, first_tmp double, last_tmp double, "
+            "later_start boolean, end_due long, cand_c array<long>, cand_due array<long>")
+_ENTRY = "id string, _b long, d_in long, prev_tmp double, is_last boolean"
+
+
+def _groups(batches: Iterator[pd.DataFrame], key: str,
+            cols: Sequence[str]) -> Iterator[tuple[dict[str, np.ndarray], int, int]]:
+    """Whole (key, bucket) groups of sorted batches, as column arrays and a row range."""
+    pending = None
+    for batch in batches:
+        if pending is not None:
+            batch = pd.concat([pending, batch], ignore_index=True)
+        arrays = {c: batch[c].to_numpy() for c in (key, "_b", *cols)}
+        ids, bs = arrays[key], arrays["_b"]
+        cut = np.flatnonzero((ids[1:] != ids[:-1]) | (bs[1:] != bs[:-1])) + 1
+        edges = [0, *cut.tolist(), len(batch)]
+        for lo, hi in zip(edges[:-2], edges[1:-1]):
+            yield arrays, lo, hi
+        pending = batch.iloc[edges[-2]:]
+    if pending is not None and len(pending):
+        arrays = {c: pending[c].to_numpy() for c in (key, "_b", *cols)}
+        yield arrays, 0, len(pending)
+
+
+def _summarise(delay: int, key: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out = []
+        for arrays, lo, hi in _groups(batches, key, ("_c", "tmp")):
+            c = arrays["_c"][lo:hi].astype(np.int64)
+            tmp = arrays["tmp"][lo:hi].astype(float)
+            falls = np.flatnonzero(tmp[1:] < tmp[:-1]) + 1
+            b0 = int(falls[0]) if len(falls) else len(c)
+            # Timer left at the end of the prefix [0, b0) when a timer fires at row j.
+            nxt = np.searchsorted(c[:b0], c[:b0] + delay, side="left").tolist()
+            clocks = c.tolist()
+            due_from = [0] * b0
+            for j in range(b0 - 1, -1, -1):
+                k = nxt[j]
+                due_from[j] = due_from[k] if k < b0 else clocks[j] + delay
+            n_cand = min(int(np.searchsorted(c[:b0], c[0] + delay, side="left")) + 1, b0)
+            end_due = None
+            if b0 < len(c):
+                values = tmp.tolist()
+                due = clocks[b0] + delay
+                for i in range(b0 + 1, len(clocks)):
+                    if due <= clocks[i] or values[i] < values[i - 1]:
+                        due = clocks[i] + delay
+                end_due = due
+            out.append((arrays[key][lo], int(arrays["_b"][lo]), clocks[0], float(tmp[0]),
+                        float(tmp[-1]), b0 < len(c), end_due,
+                        clocks[:n_cand], due_from[:n_cand]))
+        cols = ["id", "_b", "first_c", "first_tmp", "last_tmp", "later_start", "end_due",
+                "cand_c", "cand_due"]
+        frame = pd.DataFrame(out, columns=cols)
+        frame["end_due"] = frame["end_due"].astype("Int64")
+        yield frame
+    return run
+
+
+def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per key, the timer and previous value entering each bucket (input sorted by key, bucket)."""
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    s = pd.concat(frames, ignore_index=True)
+    ids, buckets = s["id"].tolist(), s["_b"].tolist()
+    d_in, prev_tmp, is_last = [], [], []
+    due, last = None, None
+    for i, k in enumerate(ids):
+        if i and k != ids[i - 1]:
+            is_last[-1] = True
+            due, last = None, None
+        d_in.append(due)
+        prev_tmp.append(last)
+        is_last.append(False)
+        fresh = due is None or s["first_tmp"].iat[i] < last
+        if s["later_start"].iat[i]:
+            due = int(s["end_due"].iat[i])
+        else:
+            cand_c, cand_due = s["cand_c"].iat[i], s["cand_due"].iat[i]
+            j = 0 if fresh else int(np.searchsorted(cand_c, due, side="left"))
+            due = int(cand_due[j]) if j < len(cand_c) else due
+        last = float(s["last_tmp"].iat[i])
+    is_last[-1] = True
+    yield pd.DataFrame({"id": ids, "_b": buckets, "d_in": pd.array(d_in, dtype="Int64"),
+                        "prev_tmp": pd.array(prev_tmp, dtype="Float64"), "is_last": is_last})
+
+
+def _replay(delay: int, key: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, fired = [], []
+        cols = ("_c", "tmp", "d_in", "prev_tmp", "is_last")
+        for arrays, lo, hi in _groups(batches, key, cols):
+            # The first row of a group is its entry state, the others its readings.
+            d_in, prev_tmp = arrays["d_in"][lo], arrays["prev_tmp"][lo]
+            due = None if pd.isna(d_in) else int(d_in)
+            last = None if pd.isna(prev_tmp) else float(prev_tmp)
+            k = arrays[key][lo]
+            clocks = arrays["_c"][lo + 1:hi].tolist()
+            values = arrays["tmp"][lo + 1:hi].tolist()
+            for c, tmp in zip(clocks, values):
+                if due is not None and due <= c:
+                    ids.append(k)
                     fired.append(due)
+                    due = None
+                if due is None or (last is not None and tmp < last):
                     due = c + delay
-            n = len(fired)
-            yield pd.DataFrame({
-                "id": [rows["id"].iloc[0]] * (n + 1),
-                "_run": [rows["_run"].iloc[0]] * (n + 1),
-                "_due": pd.Series(fired + [due], dtype="int64"),
-                "_open": [False] * n + [True],
-            })
-    return per_run
+                last = tmp
+            if bool(arrays["is_last"][lo]) and due is not None:
+                ids.append(k)
+                fired.append(due)
+        yield pd.DataFrame({"id": ids, "_due": pd.Series(fired, dtype="int64")})
+    return run
 
 
 def no_drop_alerts(df: DataFrame, delay_seconds: int = 5, key: str = "id", order: str = "seq",
@@ -68,31 +184,27 @@ def no_drop_alerts(df: DataFrame, delay_seconds: int = 5, key: str = "id", order
                    bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Alert when a key's value has not fallen for ``delay_seconds`` of the clock.
 
-    Per key, in delivery order: a due timer fires before a row is handled;
-    with no timer pending a row sets one at ``clock + delay``; with one
-    pending, a value strictly below the previous one moves it there.
-    Pending timers fire at the end of input.
-
-    A fall always restarts the timer from its own clock, so a key's history
-    splits at every fall into independent rising runs.  Inside a run the
-    timer restarts only when it fires, a short sequential pass over the
-    run; the last timer of a run fires unless the next run starts before it
-    is due.  Output: id, fired_at.
+    Rows with a null or NaN value are skipped.  The clock must not decrease
+    in delivery order, as holds for a processing-time clock.  Output: id,
+    fired_at.
     """
     delay = delay_seconds * 1_000_000
     kept = df.where(valid_double("tmp").isNotNull()).select(
-        order, key, "tmp", F.unix_micros(F.col(clock)).alias("_c"))
-    prev = previous_rows(kept, [key], [order], ["tmp"], 1, "_prev", bucket_width)
-    starts = prev.withColumn(
-        "_start", F.coalesce(F.col("tmp") < F.get(F.col("_prev"), 0)["tmp"], F.lit(True)).cast("bigint"))
-    runs = running_aggregates(starts, [key], [order], {"_run": ("sum", F.col("_start"))},
-                              bucket_width)
-
-    run_start = runs.where(F.col("_start") == 1).select(
-        key, (F.col("_run") - 1).alias("_run"), F.col("_c").alias("_next_c"))
-    timers = (runs.select(order, key, "_run", "_c")
-              .groupBy(key, "_run")
-              .applyInPandas(_chain_alerts(delay), "id string, _run long, _due long, _open boolean"))
-    timers = timers.join(run_start, on=[key, "_run"], how="left")
-    fires = ~F.col("_open") | F.col("_next_c").isNull() | (F.col("_next_c") >= F.col("_due"))
-    return timers.where(fires).select(key, F.timestamp_micros("_due").alias("fired_at"))
+        F.col(key).alias("id"), bucket_of(order, bucket_width).alias("_b"),
+        F.lit(1).alias("_kind"), F.col(order).alias("seq"), "tmp",
+        F.unix_micros(F.col(clock)).alias("_c"))
+    by_bucket = kept.repartition("id", "_b").sortWithinPartitions("id", "_b", "seq")
+    summaries = by_bucket.mapInPandas(_summarise(delay, "id"), _SUMMARY)
+    entries = (summaries.repartition("id").sortWithinPartitions("id", "_b")
+               .mapInPandas(_fold, _ENTRY))
+
+    heads = entries.select("id", "_b", F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("seq"),
+                           F.lit(None).cast("double").alias("tmp"), F.lit(None).cast("long").alias("_c"),
+                           "d_in", "prev_tmp", "is_last")
+    rows = kept.select("*", F.lit(None).cast("long").alias("d_in"),
+                       F.lit(None).cast("double").alias("prev_tmp"),
+                       F.lit(None).cast("boolean").alias("is_last"))
+    replay = (heads.unionByName(rows).repartition("id", "_b")
+              .sortWithinPartitions("id", "_b", "_kind", "seq")
+              .mapInPandas(_replay(delay, "id"), "id string, _due long"))
+    return replay.select(F.col("id").alias(key), F.timestamp_micros("_due").alias("fired_at"))
