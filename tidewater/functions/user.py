@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,6 @@ from pyspark.sql.functions import pandas_udf, udtf
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
-from tidewater.operators.ordered import DEFAULT_BUCKET_WIDTH, bucket_of
 
 
 @pandas_udf(IntegerType())
@@ -75,21 +76,31 @@ def register(spark: SparkSession, prefix: str = "") -> None:
     spark.udf.register(f"{prefix}valid_average", valid_average)
 
 
-def average_by_key(df: DataFrame, key: str = "id", value: str = "tmp", order: str = "seq",
-                   bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def _accumulate(key: str, value: str):
+    """The aggregate's accumulate step over one task's rows: (sum, count) per key and batch."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            kept = batch[batch[value].notna()]
+            acc = kept.groupby(key, sort=False, dropna=False)[value].agg(["sum", "count"])
+            yield pd.DataFrame({key: acc.index.to_numpy(), "_s": acc["sum"].to_numpy(),
+                                "_n": acc["count"].to_numpy(dtype="int64")})
+    return run
+
+
+def average_by_key(df: DataFrame, key: str = "id", value: str = "tmp") -> DataFrame:
     """Average per key through the user aggregate's accumulators.
 
-    The accumulators (sum, count) are computed per (key, bucket of
-    ``order``), so a hot key is spread over many groups, then merged by
-    adding them; the value is sum / count.  Keys without a valid value give
-    no row.  Output: key, avg_tmp.
+    The accumulate step runs on each task's rows before any shuffle, one
+    vectorised pass per Arrow batch, so every task sends at most one
+    (sum, count) per key and batch and a hot key costs no more to move than
+    a rare one.  Accumulators of a key are merged by adding them, and the
+    value is sum / count.  Null and NaN values are not accumulated; keys
+    without a valid value give no row.  Output: key, avg_tmp.
     """
-    clean = F.when(~F.isnan(value), F.col(value))
-    parts = (df.withColumn("_b", bucket_of(order, bucket_width))
-             .groupBy(key, "_b")
-             .agg(valid_sum(clean).alias("_s"), valid_count(clean).alias("_n")))
-    merged = parts.groupBy(key).agg(
-        F.sum(F.when(F.col("_n") > 0, F.col("_s"))).alias("_s"), F.sum("_n").alias("_n"))
+    key_type = df.schema[key].dataType.simpleString()
+    parts = df.select(key, F.when(~F.isnan(value), F.col(value)).alias(value)).mapInPandas(
+        _accumulate(key, value), f"{key} {key_type}, _s double, _n long")
+    merged = parts.groupBy(key).agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
     return merged.where(F.col("_n") > 0).select(key, (F.col("_s") / F.col("_n")).alias("avg_tmp"))
 
 
