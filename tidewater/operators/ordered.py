@@ -32,7 +32,8 @@ DEFAULT_BUCKET_WIDTH = 1 << 22
 _BUCKET = "_bucket"
 
 _COMBINE = {
-    "sum": lambda prev, local: F.coalesce(prev, F.lit(0)) + local,
+    "sum": lambda prev, local: F.when(prev.isNull() & local.isNull(), F.lit(None))
+                                 .otherwise(F.coalesce(prev, F.lit(0)) + F.coalesce(local, F.lit(0))),
     "max": lambda prev, local: F.greatest(prev, local),
     "min": lambda prev, local: F.least(prev, local),
 }
@@ -95,9 +96,11 @@ def previous_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Add ``name``: up to ``n`` earlier rows of the key, oldest first.
 
     Each element is a struct of ``cols``.  Inside a bucket the frame comes
-    from a bounded window; a row among the first ``n`` of its bucket also
-    gets the last rows of the key's earlier buckets, taken from a summary
-    holding at most ``n`` rows per bucket.
+    from a bounded window, one pass over the rows.  A row among the first
+    ``n`` of its bucket also gets the last rows of the key's earlier buckets,
+    taken from a summary with one row per bucket: the last ``n`` rows of
+    every bucket are picked by a rank filter that Spark applies before the
+    shuffle, and the summary is left-joined onto the rows.
     """
     keys, order, cols = list(keys), list(order), list(cols)
     item = F.struct(*[F.struct(*[F.col(o) for o in order]).alias("_o"),
@@ -106,33 +109,29 @@ def previous_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
               .withColumn("_item", item))
     by_bucket = Window.partitionBy(*keys, _BUCKET)
     ordered = by_bucket.orderBy(*order)
-    staged = (staged
-              .withColumn("_local", F.collect_list("_item").over(ordered.rowsBetween(-n, -1)))
-              .withColumn("_k", F.row_number().over(ordered))
-              .withColumn("_size", F.count(F.lit(1)).over(by_bucket)))
+    rows = staged.withColumn("_local", F.collect_list("_item").over(ordered.rowsBetween(-n, -1)))
 
     # Last n rows of each bucket, then the last n rows before each bucket.
-    tails = (staged.where(F.col("_k") > F.col("_size") - n)
+    latest_first = by_bucket.orderBy(*[F.col(o).desc() for o in order])
+    tails = (staged.withColumn("_r", F.row_number().over(latest_first))
+             .where(F.col("_r") <= n)
              .groupBy(*keys, _BUCKET)
              .agg(F.array_sort(F.collect_list("_item")).alias("_tail")))
     before_w = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(-n, -1)
     before = tails.select(
         *keys, _BUCKET,
-        F.flatten(F.collect_list("_tail").over(before_w)).alias("_before"))
-    before = before.withColumn("_before", F.array_sort("_before"))
+        F.array_sort(F.flatten(F.collect_list("_tail").over(before_w))).alias("_before"))
 
-    head = staged.where(F.col("_k") <= n).join(before, on=[*keys, _BUCKET], how="left")
+    out = rows.join(before, on=[*keys, _BUCKET], how="left")
     need = F.lit(n) - F.size("_local")
     have = F.coalesce(F.size("_before"), F.lit(0))
     take = F.least(need, have)
     carried = F.when(take > 0, F.slice(F.col("_before"), have - take + 1, take))
-    head = head.withColumn(
-        name, F.concat(F.coalesce(carried, F.array().cast(head.schema["_local"].dataType)),
+    out = out.withColumn(
+        name, F.concat(F.coalesce(carried, F.array().cast(out.schema["_local"].dataType)),
                        F.col("_local")))
-    rest = staged.where(F.col("_k") > n).withColumn(name, F.col("_local"))
-    out = head.drop("_before").unionByName(rest)
     strip = F.transform(F.col(name), lambda x: F.struct(*[x[c].alias(c) for c in cols]))
-    return out.withColumn(name, strip).drop(_BUCKET, "_item", "_local", "_k", "_size")
+    return out.withColumn(name, strip).drop(_BUCKET, "_item", "_local", "_before")
 
 
 def global_running_max(df: DataFrame, order: str, value: str | Column, name: str,
