@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.ordered import DEFAULT_BUCKET_WIDTH, global_running_max
+from tidewater.session import work_root
 
 
 def with_watermark(df: DataFrame, delay: int, order: str = "seq", ts: str = "ts",
@@ -90,7 +91,11 @@ def firing_trace(df: DataFrame, size: int, delay: int, lateness: int, key: str =
     claims the window ends between the previous watermark and its own; the
     number of such ends is bounded by the time span, not by the rows.
     """
-    marked = with_watermark(df, delay, bucket_width=bucket_width)
+    # The watermarked rows feed three branches; writing them once to the
+    # shared work folder keeps the global running maximum from being
+    # recomputed by each branch.
+    work_root(df.sparkSession)
+    marked = with_watermark(df, delay, bucket_width=bucket_width).checkpoint()
     pairs = assign_windows(marked, size).where(~too_late(lateness=lateness))
 
     # Window ends first reached by each watermark-raising row: the multiples
