@@ -8,9 +8,9 @@ options come from the caller.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,23 +38,16 @@ def merge_statement(target: str, staging: str, keys: Sequence[str], values: Sequ
             f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({src})")
 
 
-def upsert_jdbc(spark: SparkSession, rows: DataFrame, url: str, target: str, keys: Sequence[str],
-                values: Sequence[str], staging: str, properties: dict[str, str] | None = None) -> None:
+def upsert_jdbc(rows: DataFrame, url: str, target: str, keys: Sequence[str],
+                values: Sequence[str], staging: str, execute: Callable[[str], object],
+                properties: dict[str, str] | None = None) -> None:
     """Upsert ``rows`` into ``target``: bulk write to ``staging``, then one MERGE.
 
-    ``rows`` must hold one row per key.  The staging table is overwritten,
-    so a retried batch merges the same rows again and changes nothing.
+    ``rows`` must hold one row per key.  Spark's JDBC writer fills the
+    staging table from the executors; ``execute`` runs the single MERGE
+    statement on the database, for example a DB-API cursor's ``execute``.
+    The staging table is overwritten, so a retried batch merges the same
+    rows again and changes nothing.
     """
-    props = dict(properties or {})
-    rows.write.mode("overwrite").jdbc(url, staging, properties=props)
-    jvm = spark.sparkContext._jvm
-    java_props = jvm.java.util.Properties()
-    for k, v in props.items():
-        java_props.setProperty(k, v)
-    conn = jvm.java.sql.DriverManager.getConnection(url, java_props)
-    try:
-        stmt = conn.createStatement()
-        stmt.executeUpdate(merge_statement(target, staging, keys, values))
-        stmt.close()
-    finally:
-        conn.close()
+    rows.write.mode("overwrite").jdbc(url, staging, properties=dict(properties or {}))
+    execute(merge_statement(target, staging, keys, values))
