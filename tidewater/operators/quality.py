@@ -59,3 +59,27 @@ def readings_quality(raw: DataFrame, late_seconds: int = 60) -> DataFrame:
     return out.select("id", F.col("rows").cast("bigint").alias("rows"), "readings",
                       (F.col("rows") - F.col("readings")).cast("bigint").alias("repeats"),
                       "null_ts", "ms_ts", "null_tmp", "nan_tmp", "late", "ahead")
+
+
+def arrival_lag(df: DataFrame, delay_seconds: int = 2, accuracy: int = 10000) -> DataFrame:
+    """Per sensor, how far arrival lags event time: the input for choosing a watermark delay.
+
+    ``df`` holds one row per reading with ``ts`` in epoch seconds.  The lag
+    is arrival second minus ``ts`` (negative when a reading runs ahead of
+    arrival).  Percentiles are approximate with rank error about
+    1/``accuracy``; the sketch is merged across tasks, so a hot sensor is
+    summarised before the shuffle like any other.  Output: id, readings,
+    lag_p50, lag_p95, lag_p99, lag_max, ahead, beyond_delay, share_beyond.
+    """
+    lag = (F.unix_seconds(F.col("arrived_at")) - F.col("ts")).alias("_lag")
+    staged = df.select("id", lag)
+    out = staged.groupBy("id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.percentile_approx("_lag", [0.5, 0.95, 0.99], accuracy).alias("_p"),
+        F.max("_lag").alias("lag_max"),
+        F.sum((F.col("_lag") < 0).cast("bigint")).alias("ahead"),
+        F.sum((F.col("_lag") > delay_seconds).cast("bigint")).alias("beyond_delay"))
+    return out.select(
+        "id", "readings", F.col("_p")[0].alias("lag_p50"), F.col("_p")[1].alias("lag_p95"),
+        F.col("_p")[2].alias("lag_p99"), "lag_max", "ahead", "beyond_delay",
+        (F.col("beyond_delay") / F.col("readings")).alias("share_beyond"))

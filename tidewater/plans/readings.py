@@ -287,6 +287,11 @@ def readings_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.readings_quality(load(spark, base_dir, "readings"))
 
 
+def arrival_lag_profile(spark: SparkSession, base_dir: str, delay: int = 2) -> DataFrame:
+    """Per sensor arrival lag behind event time, and the share later than ``delay`` seconds."""
+    return quality.arrival_lag(event_time_readings(readings(spark, base_dir)), delay)
+
+
 # Deliveries --------------------------------------------------------------------
 
 def hash_latest_temp(spark: SparkSession, base_dir: str) -> DataFrame:
