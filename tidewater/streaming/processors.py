@@ -213,6 +213,11 @@ class SilenceWatch(StatefulProcessor):
     reading moves the key's timer to ``latest + timeout`` (deleting the old
     one).  When the timer fires the key is reported with its count and the
     time it fell silent.  Output: id, silent_since, readings.
+
+    Event-time timers fire when the stream's watermark passes them, and the
+    watermark moves once per micro-batch; a key that reports again within
+    the same micro-batch that would have fired its timer is not reported, so
+    the reports depend on how the input is cut into micro-batches.
     """
 
     def __init__(self, timeout_seconds: int = 60, time_col: str = "rt"):
