@@ -45,7 +45,7 @@ def test_repeated_passage_goes_and_first_stays(spark):
     rows = {r.doc_id: r for r in remove_repeated_passages(documents(spark, texts)).collect() if r.doc_id is not None}
     n = len(ODD_TEXTS)
     for k, text in enumerate(texts):
-        expected = {n + 1: hosts[2] + " then and " + hosts[3], n + 4: ""}.get(k, text)
+        expected = {n + 1: hosts[2] + " then and " + hosts[3], n + 4: "", n + 5: ""}.get(k, text)  # the last text also stands under no id, which ranks first
         assert rows[k].text == expected, k
         assert bool(rows[k].removed) == (expected != text)
     start, end = rows[n + 1].removed[0]

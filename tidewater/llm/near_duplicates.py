@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidewater.llm.bytes import mix, run_hashes, slices, step, utf8
 from tidewater.llm.tables import connected, stored
@@ -25,6 +26,10 @@ SIMILARITY = 0.8
 # 32 bands of 6: two texts of similarity 0.8 share a band with probability 0.9999.
 BANDS, ROWS = 32, 6
 COORDINATES = BANDS * ROWS
+# Nodes of a bucket that the rest of it meets at once, after the first one.
+MORE_HEADS = 8
+# Up to so many node ids (24 bytes each) are sent to every executor to pick their texts.
+BROADCAST_NODES = 1_000_000
 
 _WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
@@ -161,23 +166,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = _node_texts(docs, nodes, waiting, id_col, text_col)
     links = waiting.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     alike = F.arrow_udf(_jaccard, "double")
-    # Each bucket's first node meets all others there.  Those that differ from it go on
-    # without it, so in the end every node of a bucket is linked or has met every unlinked one.
-    tested = None
+    # Each bucket's first node meets all others there.  Those that differ from it go on without it,
+    # from then on with several first nodes at once, until nobody is left to meet.
+    tested, n_heads = None, 1
+    order = lambda node: F.struct(F.xxhash64(node, "bucket"), node)
     while not waiting.isEmpty():
-        heads = waiting.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node", "bucket")).alias("head"))
-        members = waiting.join(heads, "bucket").where("node != head")
-        pairs = members.select(F.greatest("node", "head").alias("a"), F.least("node", "head").alias("b")).distinct()
+        first = Window.partitionBy("bucket").orderBy(order(F.col("node")))
+        heads = (waiting.withColumn("place", F.row_number().over(first)).where(F.col("place") <= n_heads)
+                 .select("bucket", F.col("node").alias("head")))
+        met = waiting.join(heads, "bucket").where(order(F.col("head")) < order(F.col("node"))).select(
+            "bucket", "node", F.greatest("node", "head").alias("a"), F.least("node", "head").alias("b"))
+        pairs = met.select("a", "b").distinct()
         new = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
         compared = (new.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
                     .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
                     .select("a", "b", alike("text_a", "text_b").alias("similarity")))
         compared = stored(compared, "compared")
         tested = compared if tested is None else tested.union(compared)
-        far = tested.where(F.col("similarity") < similarity).select("a", "b")
-        left = (members.select("bucket", "node", F.greatest("node", "head").alias("a"), F.least("node", "head").alias("b"))
-                .join(far, ["a", "b"], "left_semi").select("bucket", "node"))
-        waiting = stored(left, "buckets")
+        left = (met.join(tested, ["a", "b"]).groupBy("bucket", "node").agg(F.max("similarity").alias("nearest"))
+                .where(F.col("nearest") < similarity).select("bucket", "node")
+                .join(heads.select("bucket", F.col("head").alias("node")), ["bucket", "node"], "left_anti"))
+        waiting, n_heads = stored(left, "buckets"), MORE_HEADS
     if tested is not None:
         links = tested.where(F.col("similarity") >= similarity).select("a", "b")
     component = connected(links)
@@ -190,8 +199,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _node_texts(docs: DataFrame, nodes: DataFrame, waiting: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One text for each node that shares a bucket."""
-    wanted = nodes.join(waiting.select("node").distinct(), "node", "left_semi").select(
-        "node", F.col("row.id").alias("wanted_id"), F.col("row.text_hash").alias("wanted_hash"))
+    wanted = stored(nodes.join(waiting.select("node").distinct(), "node", "left_semi").select(
+        "node", F.col("row.id").alias("wanted_id"), F.col("row.text_hash").alias("wanted_hash")), "wanted")
+    if wanted.count() <= BROADCAST_NODES:
+        wanted = F.broadcast(wanted)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     found = texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")) & (F.xxhash64("text") == F.col("wanted_hash")))
     return stored(found.select("node", "text").dropDuplicates(["node"]), "texts")
