@@ -1,6 +1,7 @@
 """Every job that has a check statement returns the statement's rows."""
 
 import os
+from functools import partial
 
 import pytest
 
@@ -13,6 +14,8 @@ for module in (readings, feed, text):
         JOBS.setdefault(name, getattr(module, name))
 # Jobs registered under a name other than their function's.
 JOBS["declared_table_load"] = readings.declared_table
+# The statement shifts the windows by two seconds.
+JOBS["tumble_offset_word_count"] = partial(text.tumble_offset_word_count, offset=2)
 
 
 @pytest.mark.parametrize("name", reference_sql_names())

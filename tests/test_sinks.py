@@ -4,11 +4,32 @@ import glob
 import json
 import math
 import os
+import uuid
 
-from tidewater.sinks.clients import FileDocumentIndex, FileHash, index_documents, write_hash
+from tidewater.sinks.clients import index_documents, write_hash
 from tidewater.sinks.documents import document_id, documents
 from tidewater.sinks.files import read_csv, write_csv
 from tidewater.sinks.relational import latest_per_key, merge_into, merge_statement
+from tidewater.sinks.stores import FolderStore
+
+
+class Recorder:
+    """A client that notes each request in a file of its own."""
+
+    def __init__(self, folder):
+        os.makedirs(folder, exist_ok=True)
+        self.handle = open(os.path.join(folder, f"{uuid.uuid4()}.jsonl"), "w", encoding="utf-8")
+
+    def bulk_index(self, index, docs):
+        for doc_id, body in docs:
+            self.handle.write(json.dumps({"_index": index, "_id": doc_id, "doc": body}) + "\n")
+
+    def hset_many(self, name, items):
+        for field, value in items:
+            self.handle.write(json.dumps({"hash": name, "field": field, "value": value}) + "\n")
+
+    def close(self):
+        self.handle.close()
 
 
 def test_merge_statement_updates_and_inserts():
@@ -56,7 +77,7 @@ def test_documents_reach_the_index_once_each(spark, scratch):
                                "id string, ts long, tmp double")
     docs = documents(df, ["id", "ts"], ["id", "ts", "tmp"])
     folder = os.path.join(scratch, "index")
-    index_documents(docs, "sensors", lambda: FileDocumentIndex(folder), flush_size=1)
+    index_documents(docs, "sensors", lambda: Recorder(folder), flush_size=1)
     sent = [json.loads(line) for f in glob.glob(f"{folder}/*.jsonl") for line in open(f)]
     assert sorted((d["_id"], d["doc"]["tmp"]) for d in sent) == [
         ("th_1|1714978415", 31.7), ("th_2|1714978416", None)]
@@ -65,7 +86,16 @@ def test_documents_reach_the_index_once_each(spark, scratch):
 def test_hash_writes_every_pair(spark, scratch):
     pairs = spark.createDataFrame([("th_1", "30.5"), ("th_2", "NaN")], "field string, value string")
     folder = os.path.join(scratch, "hash")
-    write_hash(pairs, "sensor", lambda: FileHash(folder))
+    write_hash(pairs, "sensor", lambda: Recorder(folder))
     sent = [json.loads(line) for f in glob.glob(f"{folder}/*.jsonl") for line in open(f)]
     assert sorted((d["hash"], d["field"], d["value"]) for d in sent) == [
         ("sensor", "th_1", "30.5"), ("sensor", "th_2", "NaN")]
+
+
+def test_a_batch_written_twice_leaves_the_store_unchanged(spark, scratch):
+    store = FolderStore(spark, os.path.join(scratch, "store"), ["field"])
+    first = spark.createDataFrame([("th_1", "30.5"), ("th_2", "NaN")], "field string, value string")
+    later = spark.createDataFrame([("th_1", "31.0")], "field string, value string")
+    for batch, number in ((first, 0), (first, 0), (later, 1), (later, 1)):
+        store.write(batch, number)
+    assert sorted(tuple(r) for r in store.content().collect()) == [("th_1", "31.0"), ("th_2", "NaN")]

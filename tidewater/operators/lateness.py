@@ -76,6 +76,21 @@ def late_rows(df: DataFrame, size: int, delay: int, lateness: int = 0,
     return per_row.where(F.col("_accepted") == 0).drop("_accepted")
 
 
+def _first_to_reach(marks: DataFrame, ends: DataFrame, span: int = 3600) -> DataFrame:
+    """For each window_end of ``ends`` the smallest seq whose ``mark`` is at least that: reach_seq, or null.
+
+    Marks and ends meet within spans of event time; later spans count by their smallest seq.
+    """
+    both = (marks.select(F.col("mark").alias("at"), "seq", F.lit(False).alias("asks"))
+            .unionByName(ends.select(F.col("window_end").alias("at"), F.lit(None).cast("bigint").alias("seq"), F.lit(True).alias("asks")))
+            .withColumn("span", F.floor(F.col("at") / span)))
+    within = Window.partitionBy("span").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    later = Window.orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
+    spans = both.groupBy("span").agg(F.min("seq").alias("least")).select("span", F.min("least").over(later).alias("later"))
+    return (both.withColumn("inside", F.min("seq").over(within)).where("asks").join(spans, "span")
+            .select(F.col("at").alias("window_end"), F.least("inside", "later").alias("reach_seq")))
+
+
 def firing_trace(df: DataFrame, size: int, delay: int, lateness: int, key: str = "id",
                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Every firing of tumbling event-time windows with allowed lateness.
@@ -87,9 +102,8 @@ def firing_trace(df: DataFrame, size: int, delay: int, lateness: int, key: str =
     trigger_seq (null for the end-of-input firing).
 
     The first firing point of all windows with end ``E`` is the first row
-    whose ``wm_after`` reaches ``E``.  Each row that raises the watermark
-    claims the window ends between the previous watermark and its own; the
-    number of such ends is bounded by the time span, not by the rows.
+    whose ``wm_after`` reaches ``E``.  Only window ends that occur are
+    looked up, so time stamps far from the others cost no more.
     """
     # The watermarked rows feed three branches; writing them once to the
     # shared work folder keeps the global running maximum from being
@@ -98,17 +112,8 @@ def firing_trace(df: DataFrame, size: int, delay: int, lateness: int, key: str =
     marked = with_watermark(df, delay, bucket_width=bucket_width).checkpoint()
     pairs = assign_windows(marked, size).where(~too_late(lateness=lateness))
 
-    # Window ends first reached by each watermark-raising row: the multiples
-    # of size in (previous watermark, new watermark].  Before the first row
-    # every end above the smallest ts minus one window is still ahead.
-    lowest = df.agg(F.min("ts")).first()[0]
     raises = marked.where(F.coalesce(F.col("wm_after") > F.col("wm_before"), F.lit(True)))
-    floor_wm = F.coalesce(F.col("wm_before"), F.lit(lowest) - F.lit(size))
-    first_end = floor_wm - F.pmod(floor_wm, F.lit(size)) + F.lit(size)
-    last_end = F.col("wm_after") - F.pmod(F.col("wm_after"), F.lit(size))
-    ends = F.when(first_end <= last_end, F.sequence(first_end, last_end, F.lit(size)).cast("array<bigint>"))
-    reach = (raises.select(F.col("seq").alias("reach_seq"), F.explode(ends).alias("window_end"))
-             .groupBy("window_end").agg(F.min("reach_seq").alias("reach_seq")))
+    reach = _first_to_reach(raises.select(F.col("wm_after").alias("mark"), "seq"), pairs.select("window_end").distinct())
 
     per_window = pairs.groupBy(key, "window_start", "window_end").agg(
         F.min("seq").alias("_first_seq"))

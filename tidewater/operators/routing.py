@@ -22,15 +22,16 @@ def above(value: str | Column, threshold: float) -> Column:
 
 def high_readings(df: DataFrame, threshold: float = 30.0, value: str = "tmp") -> DataFrame:
     """Whole readings whose value is strictly above ``threshold``."""
-    return df.where(above(value, threshold))
+    # Plain comparisons, which the scan can apply too.
+    return df.where((F.col(value) > threshold) & ~F.isnan(value))
 
 
 def select_sensor(df: DataFrame, sensor_id: str, cols: Sequence[str] = ("id", "tmp"),
                   filter_first: bool = True) -> DataFrame:
     """Project ``cols`` of one sensor's readings; the id compares exactly.
 
-    The filter may come before or after the projection; Catalyst pushes it
-    to the scan either way.
+    The filter may come before or after the projection; on a plain table
+    Catalyst pushes it to the scan either way.
     """
     cols = list(cols)
     keep = list(dict.fromkeys(["id", *cols]))

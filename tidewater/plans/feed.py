@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.strings import split_parts
 from tidewater.operators import quality, routing
+from tidewater.sinks.documents import index_content
+from tidewater.sinks.stores import Store
 from tidewater.sources import feed as parsing
 from tidewater.sources.tables import feed, load
 
@@ -67,11 +69,11 @@ def explode_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return msgs.select("msg_id", F.posexplode(split_parts("value", ",")).alias("position", "field"))
 
 
-def docs_raw_sink(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw documents of the CSV messages: the first three fields as text."""
+def docs_raw_sink(spark: SparkSession, base_dir: str, store: Store | None = None) -> DataFrame:
+    """Index the first three fields of each CSV message as text, and return the index's content."""
     msgs = feed(spark, base_dir, parsing.CSV_TOPIC).withColumn("_f", split_parts("value", ","))
-    return msgs.where(F.size("_f") >= 3).select(
-        "msg_id", F.get("_f", 0).alias("id"), F.get("_f", 1).alias("ts"), F.get("_f", 2).alias("tmp"))
+    return index_content(msgs.where(F.size("_f") >= 3).select(
+        "msg_id", F.get("_f", 0).alias("id"), F.get("_f", 1).alias("ts"), F.get("_f", 2).alias("tmp")), ["msg_id"], store)
 
 
 def parse_word_count_csv(messages: DataFrame, value: str = "value") -> DataFrame:

@@ -16,25 +16,33 @@ from tidewater.operators import alerts, lateness, quality, routing, running, win
 from tidewater.operators.resources import (SensorCatalog, fahrenheit_with_id_check,
                                            map_with_resource)
 from tidewater.sinks import topics
+from tidewater.sinks.documents import index_content
 from tidewater.sinks.relational import latest_per_key, merge_into
+from tidewater.sinks.stores import Store, deliver
 from tidewater.sources import feed as feed_parsing
-from tidewater.sources.tables import event_time_readings, feed, load, readings
+from tidewater.sources.tables import event_time_readings, feed, load, once_per_delivery, readings
 
 READINGS_COLS = ["seq", "id", "ts", "tmp"]
 
 
 # Filters, projections and routes -----------------------------------------
 
+def _one_sensor(spark: SparkSession, base_dir: str, sensor_id: str, filter_first: bool = True) -> DataFrame:
+    """seq, id and tmp of one sensor.  Repeats are identical rows, so the filter goes first and reaches the scan."""
+    rows = routing.select_sensor(load(spark, base_dir, "readings"), sensor_id, ("seq", "id", "tmp"), filter_first)
+    return once_per_delivery(rows, "seq")
+
+
 def high_temp_filter(spark: SparkSession, base_dir: str, threshold: float = 30.0) -> DataFrame:
     """Whole readings with a temperature strictly above the threshold."""
-    return routing.high_readings(readings(spark, base_dir), threshold).select(*READINGS_COLS)
+    high = routing.high_readings(load(spark, base_dir, "readings"), threshold)
+    return once_per_delivery(high.select(*READINGS_COLS), "seq")
 
 
 def sensor_select_where(spark: SparkSession, base_dir: str, sensor_id: str = "th_1001",
                         filter_first: bool = True) -> DataFrame:
     """seq, id and tmp of one sensor's readings."""
-    return routing.select_sensor(readings(spark, base_dir), sensor_id, ("seq", "id", "tmp"),
-                                 filter_first)
+    return _one_sensor(spark, base_dir, sensor_id, filter_first)
 
 
 def split_high_low(spark: SparkSession, base_dir: str, threshold: float = 30.0,
@@ -125,11 +133,12 @@ def hourly_sensor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return windows.hourly_stats(event_time_readings(readings(spark, base_dir)))
 
 
-def docs_upsert_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final documents of the count per (id, ts), ts as given."""
+def docs_upsert_count(spark: SparkSession, base_dir: str, store: Store | None = None) -> DataFrame:
+    """Upsert one document per (id, ts), ts as given, with its number of readings, and return the index's content."""
     df = readings(spark, base_dir).where(F.col("ts").isNotNull())
     df.createOrReplaceTempView("readings_for_docs")
-    return spark.sql("SELECT id, ts, count(id) AS ct FROM readings_for_docs GROUP BY id, ts")
+    counts = spark.sql("SELECT id, ts, count(id) AS ct FROM readings_for_docs GROUP BY id, ts")
+    return index_content(counts, ["id", "ts"], store)
 
 
 # Running aggregates and OVER windows ---------------------------------------
@@ -294,10 +303,13 @@ def arrival_lag_profile(spark: SparkSession, base_dir: str, delay: int = 2) -> D
 
 # Deliveries --------------------------------------------------------------------
 
-def hash_latest_temp(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Content of the latest-temperature hash: the last valid arrival per sensor wins."""
+def hash_latest_temp(spark: SparkSession, base_dir: str, store: Store | None = None) -> DataFrame:
+    """Write each sensor's last temperature to the hash ``sensor`` and return its content."""
     kept = readings(spark, base_dir).where(F.col("tmp").isNotNull())
-    return latest_per_key(kept, ["id"], ["tmp"], "seq")
+    latest = latest_per_key(kept, ["id"], ["tmp"], "seq")
+    pairs = latest.select(F.lit("sensor").alias("hash"), F.col("id").alias("field"), topics.double_text(F.col("tmp")).alias("value"))
+    return deliver(pairs, ["hash", "field"], "hash", store).select(
+        F.col("field").alias("id"), F.col("value").cast("double").alias("tmp"))
 
 
 def jdbc_latest_temp_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -312,17 +324,17 @@ def jdbc_count_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
     return readings(spark, base_dir).groupBy("id").agg(F.count(F.lit(1)).alias("ct"))
 
 
-def kafka_csv_sink(spark: SparkSession, base_dir: str, sensor_id: str = "th_1001") -> DataFrame:
-    """CSV messages ``id,tmp`` of one sensor, as published to a topic."""
-    df = routing.select_sensor(readings(spark, base_dir), sensor_id, ("id", "tmp"))
-    frame = topics.messages(df, topics.csv_value([F.col("id"), topics.double_text(F.col("tmp"))]))
-    return frame.select("value")
+def kafka_csv_sink(spark: SparkSession, base_dir: str, sensor_id: str = "th_1001", store: Store | None = None) -> DataFrame:
+    """Publish one sensor's readings as CSV messages ``id,tmp`` without a key, and return the topic's messages."""
+    value = topics.csv_value([F.col("id"), topics.double_text(F.col("tmp"))])
+    frame = _one_sensor(spark, base_dir, sensor_id).select("seq", F.lit(None).cast("string").alias("key"), value.alias("value"))
+    return deliver(frame, ["seq"], "topic", store).select("value")
 
 
-def docs_append_sink(spark: SparkSession, base_dir: str, sensor_id: str = "th_1001") -> DataFrame:
-    """Typed documents of one sensor's readings; seq is the document identity."""
-    df = routing.select_sensor(readings(spark, base_dir), sensor_id, ("seq", "id", "tmp"))
-    return df.select("seq", "id", valid_double("tmp").alias("tmp"))
+def docs_append_sink(spark: SparkSession, base_dir: str, sensor_id: str = "th_1001", store: Store | None = None) -> DataFrame:
+    """Index one sensor's readings as typed documents named by seq, and return the index's content."""
+    rows = _one_sensor(spark, base_dir, sensor_id).select("seq", "id", valid_double("tmp").alias("tmp"))
+    return index_content(rows, ["seq"], store)
 
 
 def calibrated_readings(spark: SparkSession, base_dir: str) -> DataFrame:

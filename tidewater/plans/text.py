@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import windows, words
-from tidewater.sinks import topics
 from tidewater.sinks.relational import merge_into
+from tidewater.sinks.stores import Store, deliver
 from tidewater.sources.tables import load, text_lines
 
 LANDING = "landing/"
@@ -78,7 +78,7 @@ def tumble_proc_word_count(spark: SparkSession, base_dir: str, size: int = 5) ->
 
 
 def tumble_offset_word_count(spark: SparkSession, base_dir: str, size: int = 5,
-                             offset: int = 2) -> DataFrame:
+                             offset: int = 0) -> DataFrame:
     """Topic words per processing-time window whose bounds are shifted by ``offset``."""
     w = _words(spark, base_dir, TOPIC, keep=("line_id", "arrived_at"))
     out = windows.processing_windows(w, size, offset=offset, keys=("word",))
@@ -120,7 +120,7 @@ def stream_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return words.word_count(_words(spark, base_dir, None))
 
 
-def kafka_lines_sink(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landing lines as unkeyed raw text messages."""
-    lines = text_lines(spark, base_dir, LANDING)
-    return topics.messages(lines, F.col("line")).select("value")
+def kafka_lines_sink(spark: SparkSession, base_dir: str, store: Store | None = None) -> DataFrame:
+    """Publish the landing lines as raw text messages without a key, and return the topic's messages."""
+    lines = text_lines(spark, base_dir, LANDING).select("line_id", F.lit(None).cast("string").alias("key"), F.col("line").alias("value"))
+    return deliver(lines, ["line_id"], "topic", store).select("value")

@@ -2,19 +2,15 @@
 
 A writer gets an iterator of rows of one partition and a client made by a
 factory on the executor, so connections are opened once per task and
-closed after its rows, and writes go out in batches.  The file-backed
-clients keep each task's requests in one file named by the batch and
-partition, so a retried task replaces its own earlier file.
+closed after its rows, and writes go out in batches.
 """
 
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, Protocol
 
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 
@@ -28,43 +24,6 @@ class HashClient(Protocol):
     def close(self) -> None: ...
 
 
-def _task_file(folder: str, tag: str) -> str:
-    ctx = TaskContext.get()
-    part = ctx.partitionId() if ctx else 0
-    os.makedirs(folder, exist_ok=True)
-    return os.path.join(folder, f"{tag}-part-{part:05d}.jsonl")
-
-
-class FileDocumentIndex:
-    """Document index kept as JSON-lines request files in a folder."""
-
-    def __init__(self, folder: str, tag: str = "batch-0"):
-        self.path = _task_file(folder, tag)
-        self.handle = open(self.path, "w", encoding="utf-8")
-
-    def bulk_index(self, index: str, docs: list[tuple[str, dict]]) -> None:
-        for doc_id, body in docs:
-            self.handle.write(json.dumps({"_index": index, "_id": doc_id, "doc": body}) + "\n")
-
-    def close(self) -> None:
-        self.handle.close()
-
-
-class FileHash:
-    """Key-value hash kept as JSON-lines request files in a folder."""
-
-    def __init__(self, folder: str, tag: str = "batch-0"):
-        self.path = _task_file(folder, tag)
-        self.handle = open(self.path, "w", encoding="utf-8")
-
-    def hset_many(self, name: str, items: list[tuple[str, str]]) -> None:
-        for field, value in items:
-            self.handle.write(json.dumps({"hash": name, "field": field, "value": value}) + "\n")
-
-    def close(self) -> None:
-        self.handle.close()
-
-
 def _batches(rows: Iterable[Any], size: int) -> Iterator[list[Any]]:
     batch: list[Any] = []
     for row in rows:

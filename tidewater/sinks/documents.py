@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.sinks.stores import Store, deliver
+
 
 def document_id(cols: Sequence[str]) -> Column:
     """Document id from key columns: each value escaped, then joined with ``|``.
@@ -32,3 +34,13 @@ def latest_documents(changes: DataFrame, order: str = "_version") -> DataFrame:
     cols = [c for c in changes.columns if c not in ("_id", order)]
     latest = changes.groupBy("_id").agg(F.max_by(F.struct(*cols), F.col(order)).alias("_d"))
     return latest.select("_id", "_d.*")
+
+
+def index_content(rows: DataFrame, key_cols: Sequence[str], store: Store | None = None) -> DataFrame:
+    """Write ``rows`` as one JSON document each, with an id built from ``key_cols``, and return the index's rows.
+
+    A later row with the same key replaces the document, and a retry adds none.
+    """
+    written = documents(rows, key_cols, rows.columns).select("_id", "_doc")
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+    return deliver(written, ["_id"], "index", store).select(F.from_json("_doc", schema).alias("d")).select("d.*")

@@ -17,8 +17,8 @@ CSV_TOPIC = "th-readings"
 JSON_TOPIC = "th-readings-json"
 
 # A whole-number time stamp, and a decimal temperature (or NaN).
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 _BLANKS = " \t\r"
 
@@ -59,7 +59,7 @@ def parse_csv_readings(messages: DataFrame, value: str = "value") -> DataFrame:
     return staged.withColumn("valid", valid).drop("_parts")
 
 
-JSON_FIELDS = "id string, ts string, temp string, tmp string"
+JSON_FIELDS = "array<struct<id variant, ts string, temp string, tmp string>>"
 
 
 def parse_json_readings(messages: DataFrame, value: str = "value") -> DataFrame:
@@ -67,16 +67,19 @@ def parse_json_readings(messages: DataFrame, value: str = "value") -> DataFrame:
 
     Fields are read as text and then cast, so quoted and bare numbers both
     work.  The temperature is ``temp``, or ``tmp`` when ``temp`` is absent.
-    A cut-off or non-object message, a missing or empty id, a ts that is not
+    A cut-off or non-object message, text after the object, an id that is missing, empty or no text, a ts that is not
     a whole number or a temperature that is not a decimal is invalid.
     """
     raw = F.col(value)
-    parsed = F.from_json(raw, JSON_FIELDS, {"mode": "PERMISSIVE"})
+    # As the only element of an array, so that text after the object makes the message invalid.
+    elements = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), JSON_FIELDS, {"mode": "PERMISSIVE"})
+    parsed = F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
+    is_text = F.schema_of_variant(parsed["id"]) == "STRING"
     is_object = F.coalesce(F.json_object_keys(raw).isNotNull(), F.lit(False))
     has_temp = F.coalesce(F.array_contains(F.json_object_keys(raw), "temp"), F.lit(False))
     temp_text = F.when(has_temp, parsed["temp"]).otherwise(parsed["tmp"])
     staged = (messages
-              .withColumn("id", parsed["id"])
+              .withColumn("id", F.when(is_text, F.try_variant_get(parsed["id"], "$", "string")))
               .withColumn("ts", _to_long(parsed["ts"]))
               .withColumn("tmp", _to_double(temp_text, allow_nan=False)))
     valid = (is_object & F.coalesce(F.col("id") != "", F.lit(False))

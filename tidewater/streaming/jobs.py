@@ -22,13 +22,12 @@ from tidewater.sources import feed as parsing
 from tidewater.sources.tables import MILLIS_THRESHOLD
 from tidewater.streaming import upserts
 
-# The longest a run may take before it is treated as stuck.
-RUN_TIMEOUT_SECONDS = 3600
 
-
-def run_available(query: StreamingQuery, timeout: int = RUN_TIMEOUT_SECONDS) -> None:
-    """Wait for an ``availableNow`` run to finish; stop it and fail on timeout."""
-    if not query.awaitTermination(timeout):
+def run_available(query: StreamingQuery, timeout: int | None = None) -> None:
+    """Wait for an ``availableNow`` run to finish; only a given ``timeout`` in seconds stops it."""
+    if timeout is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout):
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout} s")
     if query.exception() is not None:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
                                                       StatefulProcessorHandle, TimerValues)
 
+from tidewater.session import STATE_STORE
+
 
 def _all_rows(rows: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
     frames = list(rows)
@@ -253,7 +255,12 @@ class SilenceWatch(StatefulProcessor):
 def keyed_process(df: DataFrame, key: str, processor: StatefulProcessor, output_schema: str,
                   time_mode: str = "None", event_time: str | None = None,
                   watermark_delay: str = "0 seconds") -> DataFrame:
-    """Run ``processor`` per key; with an event-time column, timers follow its watermark."""
+    """Run ``processor`` per key; with an event-time column, timers follow its watermark.
+
+    Processors keep several states per key, which of Spark's state stores only the RocksDB one
+    can; the session is set to it.
+    """
+    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     if event_time is not None:
         df = df.withWatermark(event_time, watermark_delay)
     return df.groupBy(key).transformWithStateInPandas(
