@@ -89,6 +89,12 @@ def test_packing_places_every_piece_once(spark, folder, ids):
     assert packing.pack(no_documents(spark), f"{folder}/byte_bpe_50k.json").count() == 0
 
 
+def test_lengths_that_never_fill_a_sequence_end(spark, folder):
+    docs = spark.createDataFrame([(k, prose(3)) for k in range(60)], "doc_id long, text string")
+    rows = packing.pack(docs, f"{folder}/byte_bpe_50k.json", island_pieces=5).collect()
+    assert len(rows) == 60
+
+
 def test_evolution_never_needs_more_than_best_fit():
     rng = np.random.default_rng(1)
     lengths = rng.integers(300, 800, 300).tolist()

@@ -101,7 +101,8 @@ def _settler(capacity: int, era: int, alone: bool) -> Callable[[pd.DataFrame], p
         for k, inside in enumerate(evolve(lengths, capacity, era)):
             sizes = rows["length"].to_numpy()[inside]
             number[inside], offset[inside] = k, np.cumsum(sizes) - sizes
-            elite[inside] = alone or sizes.sum() == capacity
+            # less and less full sequences count as full, so that lengths that never fill one end too
+            elite[inside] = alone or sizes.sum() + 4 ** era > capacity
         return rows.assign(sequence_id=(era << 56) + (int(rows["island"].iloc[0]) << 24) + number, offset=offset, elite=elite)
 
     return settle
