@@ -26,7 +26,7 @@ SIMILARITY = 0.8
 # 32 bands of 6: two texts of similarity 0.8 share a band with probability 0.9999.
 BANDS, ROWS = 32, 6
 COORDINATES = BANDS * ROWS
-# Nodes of a bucket that the rest of it meets at once, after the first one.
+# Nodes of a bucket that the rest of it meets at once, after the first one; twice as many in each later pass.
 MORE_HEADS = 8
 # Up to so many node ids (24 bytes each) are sent to every executor to pick their texts.
 BROADCAST_NODES = 1_000_000
@@ -130,18 +130,24 @@ def _sketch(texts: pa.Array) -> pa.Array:
                                       ["node", "bands"])
 
 
-def _jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Jaccard similarity of the shingles of each pair of texts."""
+def _shingle_set(texts: pa.Array) -> pa.Array:
+    """The distinct shingle hashes of each text in ascending order, end to end as 64-bit numbers."""
     out = []
-    sizes = max(1, len(left) // 256 + 1)
-    for k in range(sizes):
-        a, b = (side.slice(k * 256, 256) for side in (left, right))
-        (x, at), (y, bt) = shingles(a), shingles(b)
-        for i in range(len(a)):
-            p, q = np.unique(x[at[i]:at[i + 1]]), np.unique(y[bt[i]:bt[i + 1]])
-            both = len(np.intersect1d(p, q, assume_unique=True))
-            out.append(both / max(len(p) + len(q) - both, 1))
-    return pa.array(out, pa.float64())
+    for part in slices(texts):
+        values, bounds = shingles(part)
+        out += [np.unique(values[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+    return pa.array(out, pa.binary())
+
+
+def _jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Jaccard similarity of each pair of shingle sets."""
+    out = np.zeros(len(left))
+    for k, (a, b) in enumerate(zip(left, right)):
+        both = np.concatenate([np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)])
+        both.sort()
+        shared = np.count_nonzero(both[1:] == both[:-1])
+        out[k] = shared / max(len(both) - shared, 1)
+    return pa.array(out)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -163,7 +169,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     waiting = stored(nodes.select("node", F.explode("bands").alias("bucket")), "buckets")
     shared = waiting.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     waiting = stored(waiting.join(shared, "bucket"), "buckets")
-    texts = _node_texts(docs, nodes, waiting, id_col, text_col)
+    sets = _node_shingles(docs, nodes, waiting, id_col, text_col)
     links = waiting.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     alike = F.arrow_udf(_jaccard, "double")
     # Each bucket's first node meets all others there.  Those that differ from it go on without it,
@@ -178,15 +184,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             "bucket", "node", F.greatest("node", "head").alias("a"), F.least("node", "head").alias("b"))
         pairs = met.select("a", "b").distinct()
         new = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
-        compared = (new.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-                    .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-                    .select("a", "b", alike("text_a", "text_b").alias("similarity")))
+        compared = (new.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
+                    .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
+                    .select("a", "b", alike("of_a", "of_b").alias("similarity")))
         compared = stored(compared, "compared")
         tested = compared if tested is None else tested.union(compared)
         left = (met.join(tested, ["a", "b"]).groupBy("bucket", "node").agg(F.max("similarity").alias("nearest"))
                 .where(F.col("nearest") < similarity).select("bucket", "node")
                 .join(heads.select("bucket", F.col("head").alias("node")), ["bucket", "node"], "left_anti"))
-        waiting, n_heads = stored(left, "buckets"), MORE_HEADS
+        waiting, n_heads = stored(left, "buckets"), max(MORE_HEADS, 2 * n_heads)
     if tested is not None:
         links = tested.where(F.col("similarity") >= similarity).select("a", "b")
     component = connected(links)
@@ -197,12 +203,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id")))
 
 
-def _node_texts(docs: DataFrame, nodes: DataFrame, waiting: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One text for each node that shares a bucket."""
+def _node_shingles(docs: DataFrame, nodes: DataFrame, waiting: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The distinct shingles of each node that shares a bucket, so that no pair has to hash its texts again."""
     wanted = stored(nodes.join(waiting.select("node").distinct(), "node", "left_semi").select(
         "node", F.col("row.id").alias("wanted_id"), F.col("row.text_hash").alias("wanted_hash")), "wanted")
     if wanted.count() <= BROADCAST_NODES:
         wanted = F.broadcast(wanted)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     found = texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")) & (F.xxhash64("text") == F.col("wanted_hash")))
-    return stored(found.select("node", "text").dropDuplicates(["node"]), "texts")
+    distinct = F.arrow_udf(_shingle_set, "binary")
+    return stored(found.select("node", "text").dropDuplicates(["node"]).select("node", distinct("text").alias("shingles")), "shingles")
