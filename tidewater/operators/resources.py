@@ -7,7 +7,6 @@ also when it fails.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -34,11 +33,11 @@ class SensorCatalog:
     """A per-task resource: the id pattern of well-formed sensor ids."""
 
     def __init__(self, pattern: str = r"th_[0-9]+"):
-        self.pattern = re.compile(pattern)
+        self.pattern = pattern
         self.open = True
 
     def well_formed(self, ids: pd.Series) -> pd.Series:
-        return ids.map(lambda v: v is not None and self.pattern.fullmatch(v) is not None)
+        return ids.str.fullmatch(self.pattern, na=False).astype(bool)
 
     def close(self) -> None:
         self.open = False
