@@ -6,6 +6,7 @@ import math
 import os
 import uuid
 
+from tidewater.plans import readings
 from tidewater.sinks.clients import index_documents, write_hash
 from tidewater.sinks.documents import document_id, documents
 from tidewater.sinks.files import read_csv, write_csv
@@ -99,3 +100,13 @@ def test_a_batch_written_twice_leaves_the_store_unchanged(spark, scratch):
     for batch, number in ((first, 0), (first, 0), (later, 1), (later, 1)):
         store.write(batch, number)
     assert sorted(tuple(r) for r in store.content().collect()) == [("th_1", "31.0"), ("th_2", "NaN")]
+
+
+def test_csv_messages_of_one_sensor_reach_the_topic(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    numbers = lambda values: sorted(str(float(v)) for v in values if v)
+    given = [r.tmp for r in readings.readings(spark, base).where("id = 'th_1001'").collect()]
+    sent = [r.value.split(",") for r in readings.kafka_csv_sink(spark, base).collect()]
+    assert len(sent) == len(given) > 0
+    assert {sensor for sensor, _ in sent} == {"th_1001"}
+    assert numbers(tmp for _, tmp in sent) == numbers(str(tmp) for tmp in given if tmp is not None)
