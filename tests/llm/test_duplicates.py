@@ -1,3 +1,4 @@
+import random
 import re
 
 from rows import ODD_TEXTS, documents, no_documents, prose
@@ -37,6 +38,22 @@ def test_classes_equal_all_pairs(spark):
     assert near_duplicates(no_documents(spark)).count() == 0
 
 
+def test_copies_that_resemble_only_their_original_are_one_class(spark):
+    rng = random.Random(1)
+    original = [f"word{rng.randrange(10 ** 6)}" for _ in range(400)]
+    texts = [" ".join(original)]
+    for k in range(300):
+        copy = list(original)
+        for n, place in enumerate(rng.sample(range(5, 395, 6), 8)):
+            copy[place] = f"copy{k}x{n}"
+        texts.append(" ".join(copy))
+    assert all(jaccard(texts[0], t) >= 0.8 for t in texts[1:]) and jaccard(texts[1], texts[2]) < 0.8
+    # shuffled ids, so that the original is not the first of its class
+    ids = rng.sample(range(len(texts)), len(texts))
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    assert {r.class_id for r in near_duplicates(docs).collect()} == {0}
+
+
 def test_repeated_passage_goes_and_first_stays(spark):
     passage, short = prose(100, 10), prose(101, 2)
     hosts = [prose(k) for k in range(4)]

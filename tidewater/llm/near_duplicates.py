@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -172,29 +172,37 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = _node_shingles(docs, nodes, waiting, id_col, text_col)
     links = waiting.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     alike = F.arrow_udf(_jaccard, "double")
-    # Each bucket's first node meets all others there.  Those that differ from it go on without it,
-    # from then on with several first nodes at once, until nobody is left to meet.
+    # In each pass some nodes of a bucket, its heads, meet all others there and then leave it.  A pair is
+    # passed over only if links already join both, so a bucket is done once all who are left belong together.
+    waiting = waiting.withColumns({"part": F.col("node"), "n_links": F.lit(0).cast("long")})
     tested, n_heads = None, 1
-    order = lambda node: F.struct(F.xxhash64(node, "bucket"), node)
     while not waiting.isEmpty():
-        first = Window.partitionBy("bucket").orderBy(order(F.col("node")))
-        heads = (waiting.withColumn("place", F.row_number().over(first)).where(F.col("place") <= n_heads)
-                 .select("bucket", F.col("node").alias("head")))
-        met = waiting.join(heads, "bucket").where(order(F.col("head")) < order(F.col("node"))).select(
-            "bucket", "node", F.greatest("node", "head").alias("a"), F.least("node", "head").alias("b"))
-        pairs = met.select("a", "b").distinct()
+        heads = stored(_heads(waiting, n_heads), "heads")
+        side = lambda node, part: F.struct(F.col(node).alias("node"), F.col(part).alias("part"))
+        met = (waiting.join(heads.withColumnsRenamed({"node": "head", "part": "head_part"}), "bucket")
+               .where("part != head_part")
+               .select(F.greatest(side("node", "part"), side("head", "head_part")).alias("a"),
+                       F.least(side("node", "part"), side("head", "head_part")).alias("b"))
+               .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.part").alias("part_a"), F.col("b.part").alias("part_b")))
+        pairs = met.distinct()
         new = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
-        compared = (new.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
-                    .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
-                    .select("a", "b", alike("of_a", "of_b").alias("similarity")))
-        compared = stored(compared, "compared")
-        tested = compared if tested is None else tested.union(compared)
-        left = (met.join(tested, ["a", "b"]).groupBy("bucket", "node").agg(F.max("similarity").alias("nearest"))
-                .where(F.col("nearest") < similarity).select("bucket", "node")
-                .join(heads.select("bucket", F.col("head").alias("node")), ["bucket", "node"], "left_anti"))
-        waiting, n_heads = stored(left, "buckets"), max(MORE_HEADS, 2 * n_heads)
-    if tested is not None:
-        links = tested.where(F.col("similarity") >= similarity).select("a", "b")
+        compared = stored(
+            new.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
+            .select("a", "b", "part_a", "part_b", (alike("of_a", "of_b") >= similarity).alias("linked")), "compared")
+        tested = compared.select("a", "b") if tested is None else tested.union(compared.select("a", "b"))
+        found = compared.where("linked")
+        waiting = waiting.join(heads.select("bucket", "node"), ["bucket", "node"], "left_anti")
+        if not found.isEmpty():
+            links = links.union(found.select("a", "b"))
+            joined = connected(found.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+            counts = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("more"))
+            waiting = (waiting.join(joined.withColumnRenamed("node", "part"), "part", "left").join(counts, "node", "left")
+                       .select("bucket", "node", F.coalesce("component", "part").alias("part"),
+                               (F.col("n_links") + F.coalesce("more", F.lit(0))).alias("n_links")))
+        mixed = waiting.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+        waiting = stored(waiting.join(mixed.select("bucket"), "bucket", "left_semi"), "buckets")
+        n_heads = max(MORE_HEADS, 2 * n_heads)
     component = connected(links)
     placed = sketched.join(component, "node", "left").select(
         "id", "node", F.coalesce("component", "node").alias("component"))
@@ -203,6 +211,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id")))
 
 
+def _heads(waiting: DataFrame, n_heads: int) -> DataFrame:
+    """Nodes that meet the rest of their bucket next: the ``n_heads`` with the fewest links, and some with the most.
+
+    An original to which many copies are linked, but not those to each other, soon joins them all.
+    Nodes without links come first because they differ from most others.  The order is the same in
+    all buckets, so that nodes that share many buckets are the same pairs in each.
+    """
+    mixed_up = F.xxhash64("node")
+
+    def first(order: Column, n: int) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(order, mixed_up, "node"))
+        return waiting.withColumn("place", place).where(F.col("place") <= n).select("bucket", "node", "part")
+
+    fewest = first(F.col("n_links").asc(), n_heads)
+    return fewest if n_heads == 1 else fewest.union(first(F.col("n_links").desc(), n_heads // MORE_HEADS)).distinct()
+
+
 def _node_shingles(docs: DataFrame, nodes: DataFrame, waiting: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The distinct shingles of each node that shares a bucket, so that no pair has to hash its texts again."""
     wanted = stored(nodes.join(waiting.select("node").distinct(), "node", "left_semi").select(
