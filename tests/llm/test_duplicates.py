@@ -68,3 +68,14 @@ def test_repeated_passage_goes_and_first_stays(spark):
     start, end = rows[n + 1].removed[0]
     assert texts[n + 1][start:end].strip() == passage
     assert remove_repeated_passages(no_documents(spark)).count() == 0
+
+
+def test_passage_from_the_middle_of_sentences_goes_whole(spark):
+    rng = random.Random(2)
+    words = lambda n: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+    passage, short = f"{words(20)}. É{words(22)}, {words(10)}", words(49)
+    texts = [f"{words(30)} {passage} {words(30)}", f"{words(9)} {short} {words(9)}", f"🙂 {words(7)} {passage} end {words(5)}", f"{words(3)} {short} {words(3)}",
+             " ".join(["again and"] * 100)]
+    rows = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [rows[k].text for k in range(4)] == [texts[0], texts[1], texts[2].replace(passage + " ", ""), texts[3]]
+    assert rows[4].text.strip() == " ".join(["again and"] * 25)

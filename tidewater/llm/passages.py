@@ -1,56 +1,142 @@
-"""Removal of passages that repeat across documents, by global sentence digests.
+"""Removal of passages that repeat across documents, by global digests of word windows.
 
-Texts are cut into lines and sentences.  The digest of each unit, without regard to case and
-punctuation, is grouped over all documents, and its earliest occurrence counts as the
-original.  A run of units that all repeat earlier ones is removed once it is long enough, so
-that a shared greeting stays and a copied paragraph goes, wherever it was pasted.
+A passage repeats if at least ``MIN_WORDS`` words in a row stand in the same order somewhere
+earlier, without regard to case and punctuation, wherever it begins and ends.  Every window of
+so many words has an anchor, the smallest digest of the shorter word groups in it.  Equal windows
+have equal anchors, so only windows whose anchor repeats are compared over all documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from tidewater.llm.bytes import run_hashes, slices, utf8
 from tidewater.llm.tables import stored
 
 MIN_WORDS = 50
-# A unit starts on a new line, after the end of a sentence and at a capital letter, which is
-# where a passage starts when it was pasted into the middle of a sentence.
-UNIT_BOUNDARY = r"(?<=\n)|(?<=[.!?]\s)|(?<=\s)(?=\p{Lu})"
+_SPACE = 32
+
+
+def _sliding(values: np.ndarray, width: int, pick: Callable) -> np.ndarray:
+    """``pick`` (minimum or maximum) of each ``width`` values in a row."""
+    done = 1
+    while done < width:
+        more = min(done, width - done)
+        values, done = pick(values[:-more], values[more:]), done + more
+    return values
+
+
+class _Words:
+    """The words of ``texts``, runs of letters and digits in lower case, with their windows of ``size`` words."""
 
+    def __init__(self, texts: pa.Array, size: int) -> None:
+        # One character stays one character; the added space ends the last word of a text.
+        lower = pc.utf8_lower(texts.fill_null("").cast(pa.large_string()))
+        plain = pc.replace_substring_regex(lower, r"[^\p{L}\p{N}\s]", "\x01")
+        empty, space = (pa.scalar(s, pa.large_string()) for s in ("", " "))
+        self.data, self.bounds = utf8(pc.binary_join_element_wise(plain, empty, space))
+        edges = np.diff(np.concatenate([[False], self.data > _SPACE, [False]]).astype(np.int8))
+        self.starts, self.ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        self.first = np.searchsorted(self.starts, self.bounds)
+        self.size, self.group = size, (size + 1) // 2
+        self.hashes = run_hashes(self.data, self.starts, self.ends)
+        n = len(self.starts)
+        if n < size:
+            self.groups, self.anchors = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+            return
+        self.groups = self._digests(np.arange(n - self.group + 1), self.group)
+        self.anchors = _sliding(self.groups, size - self.group + 1, np.minimum)
+        last = np.repeat(self.first[1:], np.diff(self.first))
+        at = np.arange(len(self.anchors))
+        # no window crosses the end of its text
+        self.anchors = np.where(at + size <= last[at], self.anchors, np.uint64(0))
 
-def _units(text: Column) -> Column:
-    """Pieces of ``text`` that together are the whole text."""
-    return F.split(text, UNIT_BOUNDARY, -1)
+    def _digests(self, at: np.ndarray, n_words: int) -> np.ndarray:
+        return run_hashes(self.hashes, at, at + n_words)
+
+    def anchor_lists(self) -> list[np.ndarray]:
+        """The anchors of each text; one that stands at several places is listed twice."""
+        if not len(self.anchors):
+            return [np.zeros(0, np.int64)] * (len(self.bounds) - 1)
+        width = self.size - self.group + 1
+        around = np.zeros(width - 1, np.uint64)
+        chosen = _sliding(np.concatenate([around, self.anchors, around]), width, np.maximum) == self.groups
+        out = []
+        for a, b in zip(self.first[:-1], self.first[1:]):
+            values, counts = np.unique(self.groups[a:b][chosen[a:b]], return_counts=True)
+            out.append(np.repeat(values, np.minimum(counts, 2)).view(np.int64))
+        return out
+
+    def windows(self, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Windows with one of ``anchors``: bounds by text, first word, digest, and the characters that go with them."""
+        at = np.flatnonzero(np.isin(self.anchors, anchors) & (self.anchors > 0))
+        text = np.searchsorted(self.first, at, side="right") - 1
+        low, high = self.bounds[text], self.bounds[text + 1] - 1
+        final = at + self.size - 1
+        gaps = np.concatenate([[0], np.flatnonzero((self.data[:-1] <= _SPACE) & (self.data[:-1] != 1) & ((self.data[1:] > _SPACE) | (self.data[1:] == 1))) + 1,
+                               [len(self.data)]])
+        # Punctuation goes with the word that it touches, and the space after a passage goes too.
+        start, end = self.starts[at], self.ends[final]
+        before = gaps[np.searchsorted(gaps, start, side="right") - 1]
+        start = np.where(at == self.first[text], low, np.where(before >= self.ends[at - 1], before, start))
+        after = gaps[np.minimum(np.searchsorted(gaps, end, side="right"), len(gaps) - 1)]
+        following = self.starts[np.minimum(final + 1, len(self.starts) - 1)]
+        end = np.where(final + 1 == self.first[text + 1], high, np.minimum(after, following))
+        points = np.concatenate([[0], np.cumsum((self.data & 0xC0) != 0x80)])
+        return (np.searchsorted(text, np.arange(len(self.bounds))), at - self.first[text], self._digests(at, self.size),
+                points[start] - points[low], points[end] - points[low])
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       min_words: int = MIN_WORDS) -> DataFrame:
-    """Runs of repeated units of at least ``min_words`` words: id, text_hash, first_unit, last_unit.
+    """Runs of at least ``min_words`` words that stand earlier too: id, text_hash, start, end (code points, end exclusive).
 
-    Documents rank by id, a null id first, and units by their place.  Rows with equal id and
-    text are one document.
+    Documents rank by id, a null id first, and words by their place.  Rows with equal id and
+    text are one document.  A run that overlaps its own first occurrence does not count.
     """
+    def anchors(texts: pa.Array) -> pa.Array:
+        lists = [values for part in slices(texts) for values in _Words(part, min_words).anchor_lists()]
+        offsets = np.concatenate([[0], np.cumsum([len(values) for values in lists])]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *lists])))
+
+    def windows(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+        columns, offsets, done, row = [], [np.zeros(1, np.int64)], 0, 0
+        for part in slices(texts):
+            wanted = repeated.slice(row, len(part)).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            bounds, *found = _Words(part, min_words).windows(wanted)
+            columns.append(found)
+            offsets.append(bounds[1:] + done)
+            done, row = done + bounds[-1], row + len(part)
+        types = {"word": np.int32, "digest": np.int64, "start": np.int32, "end": np.int32}
+        fields = [pa.array(np.concatenate([np.zeros(0, kind), *(c[k].astype(kind) for c in columns)])) for k, kind in enumerate(types.values())]
+        return pa.ListArray.from_arrays(np.concatenate(offsets).astype(np.int32), pa.StructArray.from_arrays(fields, list(types)))
+
     text = F.col(text_col).cast("string")
-    plain = F.trim(F.regexp_replace(F.lower("piece"), r"[^\p{L}\p{N}]+", " "))
-    units = stored(
-        docs.where(text.isNotNull())
-        .select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(_units(text)).alias("unit", "piece"))
-        .withColumn("piece", plain)
-        .select("id", "text_hash", "unit", F.xxhash64("piece").alias("digest"),
-                (F.length("piece") - F.length(F.replace("piece", F.lit(" "), F.lit(""))) + (F.length("piece") > 0).cast("int"))
-                .alias("words")), "units")
-    place = F.struct("id", "text_hash", "unit")
-    originals = units.groupBy("digest").agg(F.min(place).alias("original"), F.max(place).alias("latest")).where(
-        ~F.col("original").eqNullSafe(F.col("latest"))).select("digest", "original")
-    repeats = units.join(originals, "digest").where(~place.eqNullSafe(F.col("original"))).select(
-        "id", "text_hash", "unit", "words").distinct()
-    # consecutive units differ from their row number by the same amount
-    by_place = "row_number() over (partition by id, text_hash order by unit)"
-    return (repeats.withColumn("run", F.col("unit") - F.expr(by_place))
-            .groupBy("id", "text_hash", "run")
-            .agg(F.min("unit").alias("first_unit"), F.max("unit").alias("last_unit"), F.sum("words").alias("words"))
-            .where(F.col("words") >= min_words).drop("run", "words"))
+    texts = docs.where(text.isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    listed = stored(texts.select("id", "text_hash", F.posexplode(F.arrow_udf(anchors, "array<bigint>")("text")).alias("place", "anchor")), "anchors")
+    originals = lambda df, key, place: df.groupBy(key).agg(F.min(place).alias("original"), F.max(place).alias("latest")).where(
+        ~F.col("original").eqNullSafe(F.col("latest"))).select(key, "original")
+    several = originals(listed, "anchor", F.struct("id", "text_hash", "place")).select("anchor")
+    wanted = listed.join(several, "anchor").groupBy("id", "text_hash").agg(F.collect_set("anchor").alias("anchors")).withColumnsRenamed(
+        {"id": "wanted_id", "text_hash": "wanted_hash"})
+    found = F.arrow_udf(windows, "array<struct<word:int,digest:bigint,start:int,end:int>>")
+    runs = stored(
+        texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")) & (F.col("text_hash") == F.col("wanted_hash")))
+        .select("id", "text_hash", F.inline(found("text", "anchors"))), "windows")
+    same_text = F.col("id").eqNullSafe(F.col("original.id")) & (F.col("text_hash") == F.col("original.text_hash"))
+    repeats = runs.join(originals(runs, "digest", F.struct("id", "text_hash", "word")), "digest").where(
+        ~same_text | (F.col("word") - F.col("original.word") >= min_words))
+    by_word = Window.partitionBy("id", "text_hash").orderBy("word")
+    apart = F.coalesce(F.col("word") - F.lag("word").over(by_word) > min_words, F.lit(False)).cast("int")
+    return (repeats.withColumn("apart", apart).withColumn("run", F.sum("apart").over(by_word))
+            .groupBy("id", "text_hash", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run"))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -63,14 +149,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     whose text was removed keeps an empty text.  An existing ``spans_col`` is replaced.
     """
     runs = (repeated_passages(docs, id_col, text_col, min_words).groupBy("id", "text_hash")
-            .agg(F.sort_array(F.collect_list(F.struct("first_unit", "last_unit"))).alias("__runs"))
+            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("__runs"))
             .withColumnsRenamed({"id": "__id", "text_hash": "__text_hash"}))
     text = F.col(text_col)
     joined = docs.join(runs, F.col(id_col).eqNullSafe(F.col("__id")) & (F.xxhash64(text.cast("string")) == F.col("__text_hash")), "left")
-    # lengths of the text before each unit of a run, from the pieces themselves
-    units = _units(text)
-    upto = lambda n: F.length(F.array_join(F.slice(units, 1, n), ""))
-    spans = F.transform("__runs", lambda r: F.struct(upto(r["first_unit"]).alias("start"), upto(r["last_unit"] + 1).alias("end")))
     none = F.array().cast("array<struct<start:int,end:int>>")
     found = F.col(spans_col)
 
@@ -80,5 +162,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     start = F.struct(F.lit(0).alias("position"), F.lit("").alias("out"))
     rest = F.aggregate(found, start, cut, lambda state: F.concat(state["out"], F.substr(text, state["position"] + 1)))
-    return (joined.withColumn(spans_col, F.coalesce(spans, none)).drop("__runs", "__id", "__text_hash")
+    return (joined.withColumn(spans_col, F.coalesce("__runs", none)).drop("__runs", "__id", "__text_hash")
             .withColumn(text_col, F.when(F.size(found) > 0, rest).otherwise(text)))
