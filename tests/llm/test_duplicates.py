@@ -79,3 +79,10 @@ def test_passage_from_the_middle_of_sentences_goes_whole(spark):
     rows = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert [rows[k].text for k in range(4)] == [texts[0], texts[1], texts[2].replace(passage + " ", ""), texts[3]]
     assert rows[4].text.strip() == " ".join(["again and"] * 25)
+
+
+def test_known_words_in_a_new_order_stay(spark):
+    words = prose(300, 40).upper().split(" ")
+    shuffled = random.Random(3).sample(words, len(words))
+    docs = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(shuffled))], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_passages(docs).collect()} == {0: " ".join(words), 1: " ".join(shuffled)}
