@@ -61,6 +61,13 @@ def test_grammar_is_smaller_and_exact():
     assert len(token_store.compress(ids, np.array([0, len(ids)]))[0]) < len(ids) / 10
 
 
+def test_no_frequent_pair_is_left():
+    ids = np.tile(np.arange(50, dtype=np.uint32), 2000)
+    symbols, rules, first = token_store.compress(ids, np.array([0, len(ids)]))
+    assert token_store.expand(symbols, rules, first).tolist() == ids.tolist()
+    assert np.unique(np.stack([symbols[:-1], symbols[1:]]), axis=1, return_counts=True)[1].max() < token_store.MIN_PAIRS
+
+
 def test_packing_places_every_piece_once(spark, folder, ids):
     docs = documents(spark, TEXTS)
     rows = packing.pack(docs, f"{folder}/byte_bpe_50k.json", island_pieces=10).collect()

@@ -22,7 +22,6 @@ from tidewater.llm.tokens import tokenizer_json, word_encoder
 END_ID = 2
 # A pair becomes a rule if it occurs this often in what is left of the block.
 MIN_PAIRS = 16
-MAX_PASSES = 6
 
 _BLOCK = pa.schema([
     ("shard", pa.int64()), ("block", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.list_(pa.int64())),
@@ -37,7 +36,7 @@ def compress(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     last[bounds[1:][np.diff(bounds) > 0] - 1] = True
     rules = [np.zeros(0, np.uint64)]
     made = first_rule
-    for _ in range(MAX_PASSES):
+    while True:
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
         distinct, counts = np.unique(pairs[~last[:-1]], return_counts=True)
         chosen = distinct[counts >= MIN_PAIRS]
