@@ -26,9 +26,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near-duplicates."""
-    classes = near_duplicates.near_duplicates(docs).where(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_semi")
+    """Keep one document of each class of near-duplicates, the one with the smallest id.
+
+    Documents without an id rank last, and of several with one id the text decides.  Of rows with
+    equal id and text one stays.
+    """
+    no_id = F.col("doc_id").isNull()
+    keyed = docs.withColumn("key", F.struct(no_id.alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.xxhash64("text").alias("text_hash")))
+    first = near_duplicates.near_duplicates(keyed, "key").where(F.col("key") == F.col("class_id")).select("key").distinct()
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
 
 
 def new_passages_only(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
