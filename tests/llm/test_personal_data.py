@@ -56,3 +56,9 @@ def test_redaction(spark):
     clean = [r.text for r in redact(documents(spark, texts)).orderBy(F.col("doc_id").asc_nulls_last()).collect()]
     assert clean[:2] == ["Write to <EMAIL> or <IP> 🙂.", "Nothing here."] and clean[2] is None
     assert redact(no_documents(spark)).count() == 0
+
+
+def test_context_on_both_sides_serves_every_number_of_a_list(spark):
+    texts = ["Phone: " + ", ".join(f"415-555-01{k:02}" for k in range(8)), "415-555-0101 (mobile)", "415-555-0101 " + "and so on " * 6 + "mobile"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: len(r.personal_data) for r in find_personal_data(rows).collect()} == {0: 8, 1: 1, 2: 0}

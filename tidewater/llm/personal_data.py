@@ -88,19 +88,45 @@ KINDS = tuple(d.kind for d in DETECTORS)
 _SPAN = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it stands there."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _located(text: Column, matches: Column, detector: Detector) -> Column:
-    """Spans of ``matches``: the pieces between them, from a split, give the offsets."""
-    pieces = F.split(text, detector.pattern, -1)
-    pairs = F.zip_with(pieces, matches, lambda before, match: F.struct(before.alias("before"), match.alias("match")))
+    """Spans of ``matches``: the pieces between them, from a split, give the offsets and the context."""
+    short = lambda cut: lambda pieces: F.transform(pieces, lambda piece: cut(piece, F.lit(CONTEXT_CHARS)))
+    return _once(F.split(text, detector.pattern, -1), lambda pieces: _once(
+        F.struct(short(F.right)(pieces).alias("tails"), short(F.left)(pieces).alias("heads")),
+        lambda sides: _spans(pieces, sides, matches, detector)))
+
+
+def _spans(pieces: Column, sides: Column, matches: Column, detector: Detector) -> Column:
+    numbered = F.transform(pieces, lambda piece, k: F.struct(F.length(piece).alias("before"), k.alias("k")))
+    pairs = F.zip_with(numbered, matches, lambda piece, match: F.struct(
+        piece["before"].alias("before"), piece["k"].alias("k"), match.alias("match")))
+
+    def near(k: Column) -> Column:
+        """Whether a context word is close on either side, in the text without the other matches.
+
+        So one word serves a whole list of numbers, but not numbers of other sentences.  Every
+        piece adds a mark at least, so CONTEXT_CHARS of them fill the window.
+        """
+        first = F.greatest(k + 2 - CONTEXT_CHARS, F.lit(1))
+        before = F.right(F.array_join(F.slice(sides["tails"], first, k + 2 - first), "\0"), F.lit(CONTEXT_CHARS))
+        after = F.left(F.array_join(F.slice(sides["heads"], k + 2, F.lit(CONTEXT_CHARS)), "\0"), F.lit(CONTEXT_CHARS))
+        before = F.regexp_replace(before, r"(?s)^.*\x00(?=.*[.!?]\s)", "")
+        after = F.regexp_replace(after, r"(?s)[.!?]\s.*", "")
+        return F.lower(before).rlike(detector.context) | F.lower(after).rlike(detector.context)
 
     def step(state: Column, pair: Column) -> Column:
-        start = state["position"] + F.length(pair["before"])
+        start = state["position"] + pair["before"]
         end = start + F.coalesce(F.length(pair["match"]), F.lit(0))
-        near = F.lower(F.right(pair["before"], F.lit(CONTEXT_CHARS))).rlike(detector.context)
-        score = F.least(F.lit(1.0), F.lit(detector.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0))
-        good = pair["match"].isNotNull() & (score >= ACCEPT_SCORE)
+        score = F.least(F.lit(1.0), F.lit(detector.score) + F.when(near(pair["k"]), CONTEXT_BONUS).otherwise(0.0))
+        good = pair["match"].isNotNull()
         if detector.confirm is not None:
             good = good & detector.confirm(pair["match"])
+        good = good & (score >= ACCEPT_SCORE)
         span = F.struct(F.lit(detector.kind).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
         return F.struct(end.alias("position"),
                         F.when(good, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
