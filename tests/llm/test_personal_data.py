@@ -62,3 +62,11 @@ def test_context_on_both_sides_serves_every_number_of_a_list(spark):
     texts = ["Phone: " + ", ".join(f"415-555-01{k:02}" for k in range(8)), "415-555-0101 (mobile)", "415-555-0101 " + "and so on " * 6 + "mobile"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: len(r.personal_data) for r in find_personal_data(rows).collect()} == {0: 8, 1: 1, 2: 0}
+
+
+def test_account_number_ends_where_its_country_says(spark):
+    numbers = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"]
+    texts = [f"Pay {number}{after}" for number in numbers for after in ("", " BIC COBADEFFXXX", " 250 EUR", " 2024", ".")]
+    rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in rows:
+        assert [row.text[s.start:s.end] for s in row.personal_data if s.kind == "iban"] == [numbers[row.doc_id // 5]], row.text

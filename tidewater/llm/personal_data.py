@@ -19,6 +19,17 @@ ACCEPT_SCORE = 0.5
 CONTEXT_BONUS = 0.3
 CONTEXT_CHARS = 40
 
+# Characters of an account number after country and check digits, by country.
+_IBAN_REST = {
+    11: "NO", 12: "BE", 14: "DK|FI|FO|FK|GL|NL|SD", 15: "MK|SI", 16: "AT|BA|EE|KZ|LT|LU|XK|MN",
+    17: "CH|HR|LI|LV", 18: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 19: "AE|GI|IL|IQ|OM|SO|TL",
+    20: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 21: "AO|CV|GW|LY|MZ|PT|ST", 22: "DZ|IR|IS|TR",
+    23: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    24: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 25: "BR|EG|PS|QA|UA", 26: "JO|KW|MU|YE",
+    27: "MT|SC", 28: "LC", 29: "RU",
+}
+_IBAN = "|".join(f"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]){{{n}}}" for n, countries in _IBAN_REST.items())
+
 # A number up to 255, with any leading zeros.
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
@@ -76,7 +87,7 @@ DETECTORS = (
     Detector("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip, 0.6, r"\bip\b|address|host|server", "."),
     Detector("card", r"[0-9](?:[ -]?[0-9])++", _is_card, 0.7, "card|visa|master|payment|credit"),
     Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 0.7, "phone|call|tel|mobile|fax", "+"),
-    Detector("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", _is_iban, 0.8,
+    Detector("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", _is_iban, 0.8,
              "iban|account|bank"),
     Detector("national_phone", r"(?<![+0-9.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", None, 0.3,
              "phone|call|tel|mobile|fax"),
