@@ -215,10 +215,9 @@ def _heads(waiting: DataFrame, n_heads: int) -> DataFrame:
     """Nodes that meet the rest of their bucket next: the ``n_heads`` with the fewest links, and some with the most.
 
     An original to which many copies are linked, but not those to each other, soon joins them all.
-    Nodes without links come first because they differ from most others.  The order is the same in
-    all buckets, so that nodes that share many buckets are the same pairs in each.
+    Nodes without links come first because they differ from most others.
     """
-    mixed_up = F.xxhash64("node")
+    mixed_up = F.xxhash64("node", "bucket")
 
     def first(order: Column, n: int) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(order, mixed_up, "node"))
