@@ -18,8 +18,8 @@ _BASE = 0x5851F42D4C957F2D
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all ``texts`` end to end, and the bounds of each text; null is empty."""
-    texts = texts.fill_null("").cast(pa.large_string())
+    """The bytes of all ``texts`` (or binary values) end to end, and the bounds of each; null is empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     if data is None or bounds[-1] == bounds[0]:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (archive, bpe, language, near_duplicates, neighbours, packing, passages, personal_data, quality,
+from tidewater.llm import (archive, boundaries, bpe, language, near_duplicates, neighbours, packing, passages, personal_data, quality,
                            token_store)
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import load
@@ -102,3 +102,11 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
         F.replace(value("WARC-Payload-Digest"), F.lit("sha1:"), F.lit("")).alias("payload_digest"),
         value("WARC-Type").alias("record_type"),
         F.nullif(F.regexp_extract(value("WARC-Refers-To"), "<urn:page:(-?[0-9]+)>", 1), F.lit("")).cast("long").alias("refers_to"))
+
+
+def fragmentwise_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and digest of every document's ids, special tokens among them, and the digest of the text decoded from them."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    docs = load(spark, base_dir, "documents").select("doc_id", boundaries.encode(F.col("text"), tokenizer).alias("ids"))
+    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2(F.encode(boundaries.decode(F.col("ids"), tokenizer), "UTF-8"), 256).alias("decoded_sha256"))
