@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (archive, boundaries, bpe, language, near_duplicates, neighbours, packing, passages, personal_data, quality,
-                           token_store)
+                           token_store, whitening)
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import load
 
@@ -110,3 +110,9 @@ def fragmentwise_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = load(spark, base_dir, "documents").select("doc_id", boundaries.encode(F.col("text"), tokenizer).alias("ids"))
     return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2(F.encode(boundaries.decode(F.col("ids"), tokenizer), "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's coordinates along the four leading components, scaled to variance 1."""
+    found = whitening.whiten(load(spark, base_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
