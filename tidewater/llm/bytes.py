@@ -11,6 +11,7 @@ import pyarrow as pa
 
 # Bytes of text handled at once; longer texts are slices of their own.
 SLICE_BYTES = 1 << 18
+MAX_KEPT_POWERS = 1 << 22
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _STEP = 0x9E3779B97F4A7C15
@@ -62,9 +63,10 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64, kept while a worker lives."""
+    """At least ``n`` powers of the base and of its inverse modulo 2**64, kept while a worker lives unless very many."""
+    size = 1 << max(n - 1, SLICE_BYTES).bit_length()
+
     def make() -> tuple[np.ndarray, np.ndarray]:
-        size = max(n, SLICE_BYTES + SLICE_BYTES // 4)
         rows = []
         for base in (_BASE, pow(_BASE, -1, 1 << 64)):
             row = np.full(size, base, np.uint64)
@@ -72,8 +74,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
             rows.append(np.cumprod(row))
         return rows[0], rows[1]
 
-    kept = worker_value("powers", make)
-    return kept if len(kept[0]) >= n else make()
+    return worker_value(f"powers_{size}", make) if size <= MAX_KEPT_POWERS else make()
 
 
 def worker_value(name: str, make: Callable):

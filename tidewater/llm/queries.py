@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (archive, boundaries, bpe, language, near_duplicates, neighbours, packing, passages, personal_data, quality,
-                           token_store, whitening)
+from tidewater.llm import (archive, boundaries, bpe, language, near_duplicates, neighbours, packing, passages, personal_data, phrases,
+                           quality, token_store, whitening)
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import load
 
@@ -116,3 +116,8 @@ def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every vector's coordinates along the four leading components, scaled to variance 1."""
     found = whitening.whiten(load(spark, base_dir, "embeddings"))
     return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def top_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words in each language that belong together most."""
+    return phrases.collocations(load(spark, base_dir, "documents"))
