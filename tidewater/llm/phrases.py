@@ -30,7 +30,7 @@ SAMPLE, SAMPLE_COUNT = 0.1, 2
 BATCH_BYTES = 4 << 20
 # Known phrases are sent to the tasks as hashes in a bit set of at most 64 MB.  Two phrases
 # that share a bit cost needless counting, never a wrong count.
-MAX_FILTER_BITS = 1 << 29
+MAX_FILTER_BITS, PART_BITS = 1 << 29, 1 << 19
 # The best phrases of a language are chosen from the best of so many parts.
 PARTS = 64
 
@@ -116,9 +116,8 @@ def _counted(texts: DataFrame, min_count: int, max_words: int, known: np.ndarray
 
 
 def _bit_set(phrases: DataFrame, n_bits: int) -> np.ndarray:
-    """The hashes of ``phrases`` as a set of ``n_bits``, a power of two."""
+    """The hashes of ``phrases`` as a set of ``n_bits``, a power of two.  Tasks build it in parts, packed as bytes."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(n_bits // 64, np.uint64)
         for batch in batches:
             for lang in batch.column(0).unique():
                 split = pc.split_pattern(batch.column(1).filter(pc.equal(batch.column(0), lang)), " ")
@@ -127,15 +126,19 @@ def _bit_set(phrases: DataFrame, n_bits: int) -> np.ndarray:
                 hashes = single[first]
                 for k in range(1, size.max(initial=0)):
                     hashes = np.where(size > k, _longer(hashes, single[np.minimum(first + k, len(single) - 1)]), hashes)
-                at = hashes & np.uint64(n_bits - 1)
-                np.bitwise_or.at(bits, (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63)))
-        used = np.flatnonzero(bits)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(bits[used].view(np.int64))], ["cell", "bits"])
+                at = (hashes & np.uint64(n_bits - 1)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(at // PART_BITS), pa.array(at % PART_BITS)], ["part", "at"])
 
-    cells = phrases.select("lang", "phrase").mapInArrow(place, "cell long, bits long").groupBy("cell").agg(F.bit_or("bits").alias("bits")).toPandas()
-    out = np.zeros(n_bits // 64, np.int64)
-    out[cells["cell"]] = cells["bits"]
-    return out.astype("<i8").view(np.uint8)
+    def pack(rows: pa.Table) -> pa.Table:
+        bits = np.zeros(min(PART_BITS, n_bits), bool)
+        bits[rows["at"].to_numpy()] = True
+        return pa.table({"part": rows["part"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    places = phrases.select("lang", "phrase").mapInArrow(place, "part long, at long").distinct()
+    out = np.zeros(n_bits // 8, np.uint8)
+    for part, bits in places.groupBy("part").applyInArrow(pack, "part long, bits binary").collect():
+        out[part * PART_BITS // 8:][:len(bits)] = np.frombuffer(bits, np.uint8)
+    return out
 
 
 def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", min_count: int = MIN_COUNT,
@@ -146,7 +149,7 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(UNDETERMINED)).alias("lang"), F.col(text_col).cast("string").alias("text"))
     proposed = _counted(texts.sample(sample, seed=1), SAMPLE_COUNT, max_words - 1).where("phrase != ''")
-    n_bits = min(MAX_FILTER_BITS, 1 << (32 * proposed.count() + (1 << 16)).bit_length())
+    n_bits = min(MAX_FILTER_BITS, 1 << (16 * proposed.count() + (1 << 16)).bit_length())
     known, before, found = _bit_set(proposed, n_bits), None, None
     while True:
         counted = _counted(texts, min_count, max_words, known, before)
