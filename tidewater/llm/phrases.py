@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 # Share of the texts that propose phrases, and how often a phrase must stand there.
 SAMPLE, SAMPLE_COUNT = 0.1, 2
 # Text handled at once; a longer text is taken whole.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 # Known phrases are sent to the tasks as hashes in a bit set of at most 64 MB.  Two phrases
 # that share a bit cost needless counting, never a wrong count.
 MAX_FILTER_BITS, PART_BITS = 1 << 29, 1 << 19
