@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import new_work_dir
 
 
+# Rows that reach a Python function at once while a table is written; texts may be long.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python functions in batches of at most ``BATCH_ROWS``, for what runs inside."""
+    before = spark.conf.get(_BATCH_SETTING)
+    if int(before) <= 0 or int(before) > BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared work folder and read it back.
 
@@ -15,7 +35,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executors are lost, and nothing before them runs again.
     """
     path = f"{new_work_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

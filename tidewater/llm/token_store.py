@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidewater.llm.tables import small_batches
 from tidewater.llm.tokens import tokenizer_json, word_encoder
 
 END_ID = 2
@@ -101,8 +102,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, id_col: str
 
     schema = ("shard long, block long, n_tokens long, ids array<long>, lengths array<int>, symbols binary, "
               "rules binary, first_rule long")
-    (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-     .repartitionByRange("id").sortWithinPartitions("id", "text").mapInArrow(encode, schema).write.parquet(folder))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    with small_batches(docs.sparkSession):
+        texts.repartitionByRange("id").sortWithinPartitions("id", "text").mapInArrow(encode, schema).write.parquet(folder)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +122,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(k, 1).to_pylist()[0] for k in range(len(batch))):
                 ids = expand(np.frombuffer(row["symbols"], "<u4"), np.frombuffer(row["rules"], "<u8"), row["first_rule"])
                 bounds = np.concatenate([[0], np.cumsum(row["lengths"], dtype=np.int64)])
                 data = memoryview(ids.astype("<u4").tobytes())
