@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidewater.llm.bytes import slices, utf8, worker_value
+from tidewater.llm.tokens import tokenizer_json
 
 # How a text is cut before merging; merges never cross such a cut either.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -194,22 +195,29 @@ class FragmentEncoder:
         every = ids[np.repeat(ends[index] - after[:-1], counts) + np.arange(after[-1])]
         return every, after[np.searchsorted(starts, bounds)]
 
+    def batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of ``texts`` as ``encode`` gives them, in several parts."""
+        return map(self.encode, slices(texts, BATCH_BYTES))
+
+
+def fragment_encoder(content: str, special: bool = True) -> FragmentEncoder:
+    """Encoder of this worker process for the tokenizer file with ``content``."""
+    return worker_value(f"fragments_{hash(content)}_{special}", lambda: FragmentEncoder(read_vocabulary(content), special))
+
 
 def encode(text: Column, tokenizer: str, special: bool = True) -> Column:
     """Ids of each text as little-endian unsigned 32-bit integers, by the tokenizer file at path ``tokenizer``.
 
     A null or empty text has no ids.
     """
-    content = Path(tokenizer).read_text(encoding="utf-8")
+    content = tokenizer_json(tokenizer)
 
     @F.arrow_udf("binary")
     def to_ids(texts: pa.Array) -> pa.Array:
-        encoder = worker_value(f"fragments_{hash(content)}_{special}", lambda: FragmentEncoder(read_vocabulary(content), special))
         rows = []
-        for part in slices(texts, BATCH_BYTES):
-            ids, bounds = encoder.encode(part)
+        for ids, bounds in fragment_encoder(content, special).batches(texts):
             data = ids.astype("<u4").tobytes()
-            rows.append(pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(4 * bounds), pa.py_buffer(data)]).cast(pa.binary()))
+            rows.append(pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(4 * bounds), pa.py_buffer(data)]).cast(pa.binary()))
         return pa.concat_arrays(rows) if rows else pa.array([], pa.binary())
 
     return to_ids(F.coalesce(text, F.lit("")))
@@ -220,7 +228,7 @@ def decode(ids: Column, tokenizer: str) -> Column:
 
     Ids that the vocabulary lacks are left out.
     """
-    content = Path(tokenizer).read_text(encoding="utf-8")
+    content = tokenizer_json(tokenizer)
 
     def table() -> tuple[np.ndarray, np.ndarray]:
         tokens = read_vocabulary(content).tokens

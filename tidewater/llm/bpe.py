@@ -26,8 +26,10 @@ from tidewater.llm.tokens import WordEncoder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes read before tokens are emitted inside a piece; longer than any token.
 LOOKAHEAD = 1024
-# Transitions kept per worker process; beyond it the automaton starts anew.
-MAX_TRANSITIONS = 1_000_000
+# Transitions kept per worker process, about 100 MB with their states; beyond it the automaton starts anew.
+MAX_TRANSITIONS = 250_000
+# A transition is one number: the state that it leads to, then the token that ends there.
+TOKEN_BITS = 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -47,14 +49,14 @@ class Transducer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.edges: dict[tuple[bytes, int], list[tuple[bytes, float]]] = {}
-        self.agreed: dict[tuple[int, int], bool] = {}
         self._reset()
 
     def _reset(self) -> None:
+        self.edges: dict[tuple[bytes, int], list[tuple[bytes, float]]] = {}
+        self.agreed: dict[int, bool] = {}
         self.states = [((b"", -1),)]
         self.numbers = {self.states[0]: 0}
-        self.moves: dict[int, tuple[int, int]] = {}
+        self.moves: dict[int, int] = {}
 
     def merge(self, piece: bytes, below: float = float("inf")) -> list[bytes]:
         """Join the neighbours of lowest rank again and again, as long as the rank is under ``below``."""
@@ -77,7 +79,7 @@ class Transducer:
 
     def _agree(self, left: int, right: int) -> bool:
         """Whether no merge across the border comes before those inside both tokens; -1 is the start."""
-        pair = (left, right)
+        pair = left << TOKEN_BITS | right
         if pair not in self.agreed:
             a = self._edge(self.tokens[left], -1) if left >= 0 else [(b"", float("inf"))]
             b = self._edge(self.tokens[right], 0)
@@ -93,7 +95,7 @@ class Transducer:
             self.agreed[pair] = apart
         return self.agreed[pair]
 
-    def _move(self, state: int, byte: int) -> tuple[int, int]:
+    def _move(self, state: int, byte: int) -> int:
         points, here = [], -1
         for read, before in self.states[state]:
             read += bytes((byte,))
@@ -108,8 +110,8 @@ class Transducer:
         number = self.numbers.setdefault(following, len(self.states))
         if number == len(self.states):
             self.states.append(following)
-        self.moves[state << 8 | byte] = (number, here)
-        return number, here
+        move = self.moves[state << 8 | byte] = number << TOKEN_BITS | here
+        return move
 
     def _path(self, ends: list[int], at: int) -> list[int]:
         """Tokens up to byte ``at``, found backwards from the token that ends there."""
@@ -127,10 +129,11 @@ class Transducer:
             self._reset()
         out: list[int] = []
         ends: list[int] = []
-        state, moves = 0, self.moves
+        state, moves, token_bits, token = 0, self.moves, TOKEN_BITS, (1 << TOKEN_BITS) - 1
         for byte in piece:
-            state, token = moves.get(state << 8 | byte) or self._move(state, byte)
-            ends.append(token)
+            move = moves.get(state << 8 | byte) or self._move(state, byte)
+            state = move >> token_bits
+            ends.append(move & token)
             if len(ends) >= LOOKAHEAD:
                 # what all open points have in common cannot change any more
                 paths = [self._path(ends, len(ends) - len(read)) for read, _ in self.states[state]]

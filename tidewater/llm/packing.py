@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.boundaries import fragment_encoder
 from tidewater.llm.tables import stored
-from tidewater.llm.tokens import tokenizer_json, word_encoder
+from tidewater.llm.tokens import tokenizer_json
 
 CAPACITY = 1024
 END_ID = 2
@@ -115,7 +116,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(json)
+        encoder = fragment_encoder(json, special=False)
         for batch in batches:
             names, rows = iter(batch.column(0).to_pylist()), []
             for ids, bounds in encoder.batches(batch.column(1)):

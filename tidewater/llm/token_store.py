@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidewater.llm.boundaries import fragment_encoder
 from tidewater.llm.tables import small_batches
-from tidewater.llm.tokens import tokenizer_json, word_encoder
+from tidewater.llm.tokens import tokenizer_json
 
 END_ID = 2
 # A pair becomes a rule if it occurs this often in what is left of the block.
@@ -84,7 +85,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, id_col: str
     json = tokenizer_json(tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, block = word_encoder(json), TaskContext.get().partitionId(), 0
+        encoder, shard, block = fragment_encoder(json, special=False), TaskContext.get().partitionId(), 0
         for batch in batches:
             row = 0
             for ids, bounds in encoder.batches(batch.column(1)):

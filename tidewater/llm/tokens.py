@@ -10,12 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tidewater.llm.bytes import slices, worker_value
+from tidewater.llm.bytes import slices
 
-# Words kept per worker process; beyond it the cache starts anew.
-CACHED_WORDS = 600_000
+# Words kept per worker process, about 50 MB; beyond it the cache starts anew.
+CACHED_WORDS = 200_000
 LONGEST_CACHED = 64
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 class WordEncoder(dict):
@@ -84,15 +84,3 @@ class WordEncoder(dict):
 def tokenizer_json(path: str) -> str:
     """A tokenizer file's content, read once where the job starts and sent to the workers."""
     return Path(path).read_text(encoding="utf-8")
-
-
-def word_encoder(json: str) -> WordEncoder:
-    """Encoder of this worker process for the ``tokenizers`` file with content ``json``."""
-    def make() -> WordEncoder:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(json)
-        tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
-        return WordEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
-
-    return worker_value(f"words_{hash(json)}", make)
