@@ -76,3 +76,11 @@ def test_jump_alerts_skip_invalid_values(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     got = sorted(tuple(r) for r in alerts.jump_alerts(df, 10.0, bucket_width=2).collect())
     assert got == [(4, "a", 10.0, 25.0), (7, "b", 0.0, -10.5)]
+
+
+def test_no_drop_alerts_with_partitions_that_have_no_rows(spark):
+    rows = [(k, "th_1", 20.0, EPOCH + dt.timedelta(seconds=k)) for k in range(12)]
+    found = alerts.no_drop_alerts(spark.createDataFrame(rows, SCHEMA)).persist()  # keeps empty partitions
+    assert found.count() == 3
+    found.unpersist()
+    assert alerts.no_drop_alerts(spark.createDataFrame([], SCHEMA)).count() == 0

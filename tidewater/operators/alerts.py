@@ -115,6 +115,8 @@ def _summarise(delay: int, key: str):
             out.append((arrays[key][lo], int(arrays["_b"][lo]), clocks[0], float(tmp[0]),
                         float(tmp[-1]), b0 < len(c), end_due,
                         clocks[:n_cand], due_from[:n_cand]))
+        if not out:
+            return
         cols = ["id", "_b", "first_c", "first_tmp", "last_tmp", "later_start", "end_due",
                 "cand_c", "cand_due"]
         frame = pd.DataFrame(out, columns=cols)
@@ -175,7 +177,7 @@ def _replay(delay: int, key: str):
             if bool(arrays["is_last"][lo]) and due is not None:
                 ids.append(k)
                 fired.append(due)
-        yield pd.DataFrame({"id": ids, "_due": pd.Series(fired, dtype="int64")})
+        yield pd.DataFrame({"id": pd.Series(ids, dtype=object), "_due": pd.Series(fired, dtype="int64")})
     return run
 
 

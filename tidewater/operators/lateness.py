@@ -49,6 +49,18 @@ def too_late(end: str = "window_end", lateness: int = 0) -> F.Column:
     return F.coalesce(F.col("wm_before") >= F.col(end) + F.lit(lateness), F.lit(False))
 
 
+def accepted_counts(pairs: DataFrame, lateness: int = 0, key: str = "id") -> DataFrame:
+    """Count per key and window of the (row, window) pairs that were not too late."""
+    kept = pairs.where(~too_late(lateness=lateness))
+    return kept.groupBy(key, "window_start", "window_end").agg(F.count(F.lit(1)).alias("ct"))
+
+
+def rejected_rows(pairs: DataFrame, lateness: int = 0) -> DataFrame:
+    """Rows none of whose windows accepted them: seq, id, ts, tmp."""
+    accepted = F.max((~too_late(lateness=lateness)).cast("int")).alias("_accepted")
+    return pairs.groupBy("seq", "id", "ts", "tmp").agg(accepted).where(F.col("_accepted") == 0).drop("_accepted")
+
+
 def window_counts_with_watermark(df: DataFrame, size: int, delay: int, lateness: int = 0,
                                  slide: int | None = None, key: str = "id",
                                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
@@ -57,9 +69,7 @@ def window_counts_with_watermark(df: DataFrame, size: int, delay: int, lateness:
     Every window fires at the end of input, so a window's last result is its
     number of accepted pairs.
     """
-    pairs = assign_windows(with_watermark(df, delay, bucket_width=bucket_width), size, slide)
-    kept = pairs.where(~too_late(lateness=lateness))
-    return kept.groupBy(key, "window_start", "window_end").agg(F.count(F.lit(1)).alias("ct"))
+    return accepted_counts(assign_windows(with_watermark(df, delay, bucket_width=bucket_width), size, slide), lateness, key)
 
 
 def late_rows(df: DataFrame, size: int, delay: int, lateness: int = 0,
@@ -71,9 +81,7 @@ def late_rows(df: DataFrame, size: int, delay: int, lateness: int = 0,
     pairs = assign_windows(with_watermark(df, delay, bucket_width=bucket_width), size, slide)
     if slide is None or slide == size:
         return pairs.where(too_late(lateness=lateness)).select("seq", "id", "ts", "tmp")
-    accepted = F.max((~too_late(lateness=lateness)).cast("int")).alias("_accepted")
-    per_row = pairs.groupBy("seq", "id", "ts", "tmp").agg(accepted)
-    return per_row.where(F.col("_accepted") == 0).drop("_accepted")
+    return rejected_rows(pairs, lateness)
 
 
 def _first_to_reach(marks: DataFrame, ends: DataFrame, span: int = 3600) -> DataFrame:

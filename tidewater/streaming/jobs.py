@@ -120,3 +120,9 @@ def append_csv(rows: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     return (rows.writeStream.queryName("append_csv").format("csv").options(**CSV_OPTIONS)
             .outputMode("append").option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start(out))
+
+
+def append_rows(rows: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Append rows to a Parquet table as the stream advances."""
+    return (rows.writeStream.queryName("append_rows").format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out))

@@ -9,7 +9,7 @@ aggregation; :func:`compact` rewrites it as a plain table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +25,10 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The table: for each key, its row from the latest batch that changed it."""
-    log = spark.read.option("basePath", path).parquet(f"{path}/{VERSION}=*")
+def current(spark: SparkSession, path: str, keys: Sequence[str], batches: Iterable[int] | None = None) -> DataFrame:
+    """The table: for each key, its row from the latest batch that changed it, of all batches or of ``batches``."""
+    paths = [f"{path}/{VERSION}=*"] if batches is None else [f"{path}/{VERSION}={number}" for number in batches]
+    log = spark.read.option("basePath", path).parquet(*paths)
     values = [c for c in log.columns if c not in (*keys, VERSION)]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), F.col(VERSION)).alias("_row"))
