@@ -48,6 +48,8 @@ def test_token_store_round_trip(spark, folder, ids, scratch):
         expected = ids[TEXTS[-1 if r.id is None else r.id]]
         assert r.start == start and np.frombuffer(r.tokens, "<u4").tolist() == expected
         start += len(expected)
+    few = token_store.read_tokens(spark, f"{scratch}/tokens", [3, len(TEXTS) - 1, 5, 10 ** 9]).orderBy("start").collect()
+    assert few == [r for r in rows if r.id in (3, 5, len(TEXTS) - 1)] and len(few) == 4
     token_store.write_tokens(no_documents(spark), f"{scratch}/none", f"{folder}/byte_bpe_50k.json")
     assert token_store.read_tokens(spark, f"{scratch}/none").count() == 0
 
@@ -61,6 +63,13 @@ def test_grammar_is_smaller_and_exact():
     assert len(token_store.compress(ids, np.array([0, len(ids)]))[0]) < len(ids) / 10
 
 
+def test_rules_know_their_length():
+    ids = np.concatenate([np.tile(np.arange(50, dtype=np.uint32), 300), np.zeros(900, np.uint32)])
+    _, rules, first = token_store.compress(ids, np.array([0, len(ids)]))
+    whole = [len(token_store.expand(np.array([first + k], np.uint32), rules, first)) for k in range(len(rules))]
+    assert token_store.expansion_lengths(rules, first).tolist() == whole and max(whole) > 50
+
+
 def test_no_frequent_pair_is_left():
     ids = np.tile(np.arange(50, dtype=np.uint32), 2000)
     symbols, rules, first = token_store.compress(ids, np.array([0, len(ids)]))

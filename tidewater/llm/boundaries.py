@@ -30,7 +30,7 @@ _SPACE = 32
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, _SPACE])
 # Kinds of ASCII characters that the pattern keeps together: letters, digits, others; 0 is none of these.
 _KIND = np.array([0 if b > 127 or _WHITE[b] else 1 if chr(b).isalpha() else 2 if chr(b).isdigit() else 3 for b in range(256)])
-_NEVER = np.iinfo(np.int64).max
+_NEVER = np.iinfo(np.int32).max
 
 
 @dataclass
@@ -50,9 +50,9 @@ class Vocabulary:
 
     def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The number of the merge of each two ids, or the number of merges if there is none."""
-        pair = left << 32 | right
+        pair = left.astype(np.int64) << 32 | right
         found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where(self.pairs[found] == pair, found, len(self.pairs))
+        return np.where(self.pairs[found] == pair, found, len(self.pairs)).astype(np.int32)
 
 
 def _bytes_by_character() -> dict[str, int]:
@@ -81,7 +81,8 @@ def read_vocabulary(content: str) -> Vocabulary:
     pairs = np.array([a << 32 | b for a, b in sides], np.int64)
     merged = np.array([ids[tokens[a] + tokens[b]] for a, b in sides], np.int64)
     order = np.argsort(pairs)
-    return Vocabulary(tokens, special, np.array([ids[bytes((b,))] for b in range(256)], np.int64), pairs[order], order, merged[order], apart)
+    return Vocabulary(tokens, special, np.array([ids[bytes((b,))] for b in range(256)], np.int32), pairs[order],
+                      order.astype(np.int32), merged[order].astype(np.int32), apart)
 
 
 def _merge(data: np.ndarray, first: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -89,9 +90,9 @@ def _merge(data: np.ndarray, first: np.ndarray, vocabulary: Vocabulary) -> tuple
 
     Each step joins the pair of lowest rank of every run, wherever it stands in the run.
     """
-    ranks = np.append(vocabulary.ranks, _NEVER)
-    symbols, out, at = vocabulary.of_byte[data], np.full(len(data), -1, np.int64), np.arange(len(data))
-    merge = np.full(len(data), len(ranks) - 1)  # number of the merge of each symbol with the next one
+    ranks = np.append(vocabulary.ranks, np.int32(_NEVER))
+    symbols, out, at = vocabulary.of_byte[data], np.full(len(data), -1, np.int32), np.arange(len(data), dtype=np.int32)
+    merge = np.full(len(data), len(ranks) - 1, np.int32)  # number of the merge of each symbol with the next one
     merge[:-1] = np.where(first[1:], merge[:-1], vocabulary.of_bytes[data[:-1], data[1:]])
     while len(symbols):
         rank = ranks[merge]
@@ -101,9 +102,10 @@ def _merge(data: np.ndarray, first: np.ndarray, vocabulary: Vocabulary) -> tuple
         out[at[done]] = symbols[done]
         join = (rank == lowest) & ~done
         # in a row of overlapping matches every second one counts
-        place = np.arange(len(join))
-        row = np.maximum.accumulate(np.where(join & ~np.concatenate([[False], join[:-1]]), place, 0))
-        where = np.flatnonzero(join & ((place - row) % 2 == 0))
+        where = np.flatnonzero(join)
+        new_row = np.diff(where, prepend=-2) > 1
+        row = np.maximum.accumulate(np.where(new_row, where, 0))
+        where = where[(where - row) % 2 == 0]
         symbols[where] = vocabulary.merged[merge[where]]
         keep = ~done
         keep[where + 1] = False

@@ -27,7 +27,8 @@ MIN_PAIRS = 16
 
 _BLOCK = pa.schema([
     ("shard", pa.int64()), ("block", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.list_(pa.int64())),
-    ("lengths", pa.list_(pa.int32())), ("symbols", pa.binary()), ("rules", pa.binary()), ("first_rule", pa.int64())])
+    ("lengths", pa.list_(pa.int32())), ("symbols", pa.binary()), ("rules", pa.binary()), ("first_rule", pa.int64()),
+    ("rule_lengths", pa.list_(pa.int32()))])
 
 
 def compress(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -44,14 +45,19 @@ def compress(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
         chosen = distinct[counts >= MIN_PAIRS]
         if not len(chosen):
             break
-        at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        match = (chosen[at] == pairs) & ~last[:-1]
+        # a small table of hashes sorts out most other pairs before the exact search
+        low = lambda pair: (pair ^ (pair >> np.uint64(32)) * np.uint64(40503)) & np.uint64(0xFFFFF)
+        likely = np.zeros(1 << 20, bool)
+        likely[low(chosen)] = True
+        where = np.flatnonzero(likely[low(pairs)] & ~last[:-1])
+        at = np.minimum(np.searchsorted(chosen, pairs[where]), len(chosen) - 1)
+        match = chosen[at] == pairs[where]
+        where, at = where[match], at[match]
         # of matches in a row, every second one overlaps the one before it
-        position = np.arange(len(match))
-        run_start = np.maximum.accumulate(np.where(match & ~np.concatenate([[False], match[:-1]]), position, 0))
-        match &= (position - run_start) % 2 == 0
-        where = np.flatnonzero(match)
-        symbols[where] = made + at[where].astype(np.uint64)
+        run_start = np.maximum.accumulate(np.where(np.diff(where, prepend=-2) > 1, where, 0))
+        apart = (where - run_start) % 2 == 0
+        where, at = where[apart], at[apart]
+        symbols[where] = made + at.astype(np.uint64)
         last[where] = last[where + 1]
         keep = np.ones(len(symbols), bool)
         keep[where + 1] = False
@@ -61,6 +67,18 @@ def compress(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return symbols.astype(np.uint32), np.concatenate(rules), first_rule
 
 
+def expansion_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
+    """How many ids each rule stands for."""
+    left, right = (np.minimum(side.astype(np.int64) - first_rule, len(rules)) for side in (rules >> np.uint64(32), rules & np.uint64(0xFFFFFFFF)))
+    left, right = np.where(left < 0, len(rules), left), np.where(right < 0, len(rules), right)
+    sizes = np.ones(len(rules) + 1, np.int64)  # the last one stands for plain ids
+    while True:
+        longer = np.append(sizes[left] + sizes[right], 1)
+        if (longer == sizes).all():
+            return sizes[:-1]
+        sizes = longer
+
+
 def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
     """The ids that ``symbols`` stand for."""
     left, right = (rules >> np.uint64(32)).astype(np.int64), (rules & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -98,20 +116,21 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, id_col: str
                     pa.array([batch.column(0).slice(row, n).to_pylist()], pa.list_(pa.int64())),
                     pa.array([np.diff(bounds).astype(np.int32)], pa.list_(pa.int32())),
                     pa.array([symbols.astype("<u4").tobytes()]), pa.array([rules.astype("<u8").tobytes()]),
-                    pa.array([first_rule])], schema=_BLOCK)
+                    pa.array([first_rule]), pa.array([expansion_lengths(rules, first_rule)], pa.list_(pa.int32()))], schema=_BLOCK)
                 row, block = row + n, block + 1
 
     schema = ("shard long, block long, n_tokens long, ids array<long>, lengths array<int>, symbols binary, "
-              "rules binary, first_rule long")
+              "rules binary, first_rule long, rule_lengths array<int>")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     with small_batches(docs.sparkSession):
         texts.repartitionByRange("id").sortWithinPartitions("id", "text").mapInArrow(encode, schema).write.parquet(folder)
 
 
-def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def read_tokens(spark: SparkSession, folder: str, wanted: list[int] | None = None) -> DataFrame:
     """Documents of ``folder``: id, start (ids of all documents before it) and tokens, 32-bit little-endian ids.
 
-    Starts follow from the blocks' sizes: sums within each shard, and over the shards.
+    Starts follow from the blocks' sizes: sums within each shard, and over the shards.  With ``wanted``, only the
+    documents with these ids are decoded: the lengths of symbols and rules tell where in its block each one lies.
     """
     blocks = spark.read.parquet(folder)
     sizes = blocks.select("shard", "block", "n_tokens")
@@ -121,16 +140,29 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     starts = (sizes.withColumn("block_start", before(Window.partitionBy("shard").orderBy("block")))
               .join(shards, "shard").select("shard", "block", (F.col("shard_start") + F.col("block_start")).alias("start")))
 
+    chosen = set(wanted or ())
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in (batch.slice(k, 1).to_pylist()[0] for k in range(len(batch))):
-                ids = expand(np.frombuffer(row["symbols"], "<u4"), np.frombuffer(row["rules"], "<u8"), row["first_rule"])
-                bounds = np.concatenate([[0], np.cumsum(row["lengths"], dtype=np.int64)])
-                data = memoryview(ids.astype("<u4").tobytes())
+                symbols, rules, first_rule = np.frombuffer(row["symbols"], "<u4"), np.frombuffer(row["rules"], "<u8"), row["first_rule"]
+                bounds, names = np.concatenate([[0], np.cumsum(row["lengths"], dtype=np.int64)]), row["ids"]
+                starts = bounds[:-1]
+                if wanted is not None:
+                    sizes = np.append(np.array(row["rule_lengths"], np.int64), 1)
+                    ends = np.cumsum(sizes[np.where(symbols >= first_rule, symbols.astype(np.int64) - first_rule, -1)])
+                    here = [k for k, name in enumerate(names) if name in chosen]
+                    first, after = (np.searchsorted(ends, bounds[np.array(here, np.int64) + k], side="right") for k in (0, 1))
+                    symbols = np.concatenate([symbols[a:b] for a, b in zip(first, after)])
+                    names, starts, lengths = [names[k] for k in here], starts[here], np.diff(bounds)[here]
+                    bounds = np.concatenate([[0], np.cumsum(lengths)])
+                data = memoryview(expand(symbols, rules, first_rule).astype("<u4").tobytes())
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(row["ids"], pa.int64()), pa.array(row["start"] + bounds[:-1]),
+                    pa.array(names, pa.int64()), pa.array(row["start"] + starts),
                     pa.array([data[4 * a:4 * b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())], pa.binary())],
                     ["id", "start", "tokens"])
 
+    if wanted is not None:
+        blocks = blocks.where(F.arrays_overlap("ids", F.array(*map(F.lit, wanted)).cast("array<long>")))
     return blocks.join(starts, ["shard", "block"]).select(
-        "ids", "lengths", "symbols", "rules", "first_rule", "start").mapInArrow(decode, "id long, start long, tokens binary")
+        "ids", "lengths", "symbols", "rules", "first_rule", "rule_lengths", "start").mapInArrow(decode, "id long, start long, tokens binary")
