@@ -110,3 +110,13 @@ def test_csv_messages_of_one_sensor_reach_the_topic(spark, data_root):
     assert len(sent) == len(given) > 0
     assert {sensor for sensor, _ in sent} == {"th_1001"}
     assert numbers(tmp for _, tmp in sent) == numbers(str(tmp) for tmp in given if tmp is not None)
+
+
+def test_a_lasting_store_keeps_what_earlier_runs_wrote(spark, data_root, scratch):
+    store = FolderStore(spark, f"{scratch}/index", ["_id"])
+    base = f"{data_root}/sf0.001"
+    sensors = ["th_1001", "th_1002"]
+    for sensor in sensors:
+        content = readings.docs_append_sink(spark, base, sensor, store)
+    stored = {r.id: r["count"] for r in content.groupBy("id").count().collect()}
+    assert stored == {s: readings.readings(spark, base).where(f"id = '{s}'").count() for s in sensors} and min(stored.values()) > 0

@@ -14,8 +14,10 @@ def test_csv_fields_must_end_where_the_number_ends(spark):
 
 
 def test_json_messages_are_one_object_with_a_text_id(spark):
-    good = ['{"id":"a","ts":"1","temp":"2.5"}', ' {"id":"a","ts":1,"tmp":2} ']
-    bad = ['{"id":"a","ts":"1","temp":"2.5"} x', '{"id":"a","ts":"1","temp":"2.5"},{"id":"b","ts":"1","temp":"2.5"}',
+    good = ['{"id":"a","ts":"1","temp":"2.5"}', '{"id":"a","ts":1,"temp":0.00001}', '{"id":"a","ts":1,"temp":-1e3}',
+            ' {"id":"a","ts":1,"tmp":2} ']
+    bad = ['{"id":"a","ts":1,"temp":true}', '{"id":"a","ts":1,"temp":null,"tmp":1}', '{"id":"a","ts":1,"temp":"1e3"}',
+           '{"id":"a","ts":"1","temp":"2.5"} x', '{"id":"a","ts":"1","temp":"2.5"},{"id":"b","ts":"1","temp":"2.5"}',
            '{"id":7,"ts":"1","temp":"2.5"}', '{"id":{"x":1},"ts":"1","temp":"2.5"}', '{"id":"","ts":"1","temp":"2"}',
            '{"id":"a","ts":"1","temp"', '["a"]', "", None]
     assert _valid(parse_json_readings, spark, good + bad) == set(good)

@@ -7,6 +7,7 @@ talks to its broker, index or server, for instance through ``sinks.clients``.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from typing import Protocol
 
@@ -37,8 +38,12 @@ class FolderStore:
         return upserts.current(self.spark, self.folder, self.keys)
 
 
-def deliver(records: DataFrame, keys: Sequence[str], name: str, store: Store | None = None) -> DataFrame:
-    """Write ``records`` to ``store``, by default a new folder for ``name``, and return its content."""
+def deliver(records: DataFrame, keys: Sequence[str], name: str, store: Store | None = None, batch_id: int | None = None) -> DataFrame:
+    """Write ``records`` to ``store``, by default a new folder for ``name``, and return its content.
+
+    Without a ``batch_id`` the records are a batch of their own, later than all before it, so that a store keeps what
+    earlier runs wrote.  A run that may be tried again gives its number.
+    """
     store = store or FolderStore(records.sparkSession, f"{new_work_dir(records.sparkSession, name)}/{name}", keys)
-    store.write(records, 0)
+    store.write(records, time.time_ns() if batch_id is None else batch_id)
     return store.content()

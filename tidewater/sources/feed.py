@@ -59,7 +59,15 @@ def parse_csv_readings(messages: DataFrame, value: str = "value") -> DataFrame:
     return staged.withColumn("valid", valid).drop("_parts")
 
 
-JSON_FIELDS = "array<struct<id variant, ts string, temp string, tmp string>>"
+JSON_FIELDS = "array<struct<id variant, ts string, temp variant, tmp variant>>"
+
+
+def _json_double(field: Column) -> Column:
+    """A number, or text that holds a decimal number, as double."""
+    is_text = F.schema_of_variant(field) == "STRING"
+    is_number = F.schema_of_variant(field).rlike("^(BIGINT|DOUBLE|DECIMAL.*)$")
+    return (F.when(is_text, _to_double(F.try_variant_get(field, "$", "string"), allow_nan=False))
+            .when(is_number, F.try_variant_get(field, "$", "double")))
 
 
 def parse_json_readings(messages: DataFrame, value: str = "value") -> DataFrame:
@@ -77,11 +85,10 @@ def parse_json_readings(messages: DataFrame, value: str = "value") -> DataFrame:
     is_text = F.schema_of_variant(parsed["id"]) == "STRING"
     is_object = F.coalesce(F.json_object_keys(raw).isNotNull(), F.lit(False))
     has_temp = F.coalesce(F.array_contains(F.json_object_keys(raw), "temp"), F.lit(False))
-    temp_text = F.when(has_temp, parsed["temp"]).otherwise(parsed["tmp"])
     staged = (messages
               .withColumn("id", F.when(is_text, F.try_variant_get(parsed["id"], "$", "string")))
               .withColumn("ts", _to_long(parsed["ts"]))
-              .withColumn("tmp", _to_double(temp_text, allow_nan=False)))
+              .withColumn("tmp", F.when(has_temp, _json_double(parsed["temp"])).otherwise(_json_double(parsed["tmp"]))))
     valid = (is_object & F.coalesce(F.col("id") != "", F.lit(False))
              & F.col("ts").isNotNull() & F.col("tmp").isNotNull())
     return staged.withColumn("valid", valid)
