@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidewater.llm.bytes import run_hashes, slices, utf8
-from tidewater.llm.tables import stored
+from tidewater.llm.tables import bit_set, bits_for, in_bit_set, stored
 
 MIN_WORDS = 50
 _SPACE = 32
@@ -74,9 +74,9 @@ class _Words:
             out.append(np.repeat(values, np.minimum(counts, 2)).view(np.int64))
         return out
 
-    def windows(self, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Windows with one of ``anchors``: bounds by text, first word, digest, and the characters that go with them."""
-        at = np.flatnonzero(np.isin(self.anchors, anchors) & (self.anchors > 0))
+    def windows(self, repeated: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Windows whose anchor is in the bit set ``repeated``: bounds by text, first word, digest, and the characters that go with them."""
+        at = np.flatnonzero(in_bit_set(repeated, self.anchors) & (self.anchors > 0))
         text = np.searchsorted(self.first, at, side="right") - 1
         low, high = self.bounds[text], self.bounds[text + 1] - 1
         final = at + self.size - 1
@@ -106,32 +106,28 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         offsets = np.concatenate([[0], np.cumsum([len(values) for values in lists])]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *lists])))
 
-    def windows(texts: pa.Array, repeated: pa.Array) -> pa.Array:
-        columns, offsets, done, row = [], [np.zeros(1, np.int64)], 0, 0
+    def windows(texts: pa.Array) -> pa.Array:
+        columns, offsets, done = [], [np.zeros(1, np.int64)], 0
         for part in slices(texts):
-            wanted = repeated.slice(row, len(part)).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            bounds, *found = _Words(part, min_words).windows(wanted)
+            bounds, *found = _Words(part, min_words).windows(sent.value)
             columns.append(found)
             offsets.append(bounds[1:] + done)
-            done, row = done + bounds[-1], row + len(part)
+            done += bounds[-1]
         types = {"word": np.int32, "digest": np.int64, "start": np.int32, "end": np.int32}
         fields = [pa.array(np.concatenate([np.zeros(0, kind), *(c[k].astype(kind) for c in columns)])) for k, kind in enumerate(types.values())]
         return pa.ListArray.from_arrays(np.concatenate(offsets).astype(np.int32), pa.StructArray.from_arrays(fields, list(types)))
 
     text = F.col(text_col).cast("string")
     texts = docs.where(text.isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    listed = stored(texts.select("id", "text_hash", F.posexplode(F.arrow_udf(anchors, "array<bigint>")("text")).alias("place", "anchor")), "anchors")
-    originals = lambda df, key, place: df.groupBy(key).agg(F.min(place).alias("original"), F.max(place).alias("latest")).where(
-        ~F.col("original").eqNullSafe(F.col("latest"))).select(key, "original")
-    several = originals(listed, "anchor", F.struct("id", "text_hash", "place")).select("anchor")
-    wanted = listed.join(several, "anchor").groupBy("id", "text_hash").agg(F.collect_set("anchor").alias("anchors")).withColumnsRenamed(
-        {"id": "wanted_id", "text_hash": "wanted_hash"})
+    # An anchor that stands in one place alone has no window to look for.  Those of one document given twice are looked for in vain.
+    listed = texts.select(F.explode(F.arrow_udf(anchors, "array<bigint>")("text")).alias("hash"))
+    several = stored(listed.groupBy("hash").count().where("count > 1").select("hash"), "anchors")
+    sent = docs.sparkSession.sparkContext.broadcast(bit_set(several, bits_for(several.count())))
     found = F.arrow_udf(windows, "array<struct<word:int,digest:bigint,start:int,end:int>>")
-    runs = stored(
-        texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")) & (F.col("text_hash") == F.col("wanted_hash")))
-        .select("id", "text_hash", F.inline(found("text", "anchors"))), "windows")
+    runs = stored(texts.select("id", "text_hash", F.inline(found("text"))), "windows")
+    originals = runs.groupBy("digest").agg(F.min(F.struct("id", "text_hash", "word")).alias("original"))
     same_text = F.col("id").eqNullSafe(F.col("original.id")) & (F.col("text_hash") == F.col("original.text_hash"))
-    repeats = runs.join(originals(runs, "digest", F.struct("id", "text_hash", "word")), "digest").where(
+    repeats = runs.join(originals, "digest").where(
         ~same_text | (F.col("word") - F.col("original.word") >= min_words))
     by_word = Window.partitionBy("id", "text_hash").orderBy("word")
     apart = F.coalesce(F.col("word") - F.lag("word").over(by_word) > min_words, F.lit(False)).cast("int")

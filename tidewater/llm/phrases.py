@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidewater.llm.bytes import mix, run_hashes, slices, utf8
-from tidewater.llm.tables import stored
+from tidewater.llm.tables import bit_set, bits_for, in_bit_set, stored
 
 MIN_COUNT = 10
 MAX_WORDS = 3
@@ -28,9 +28,6 @@ UNDETERMINED = "und"
 SAMPLE, SAMPLE_COUNT = 0.1, 2
 # Text handled at once; a longer text is taken whole.
 BATCH_BYTES = 1 << 20
-# Known phrases are sent to the tasks as hashes in a bit set of at most 64 MB.  Two phrases
-# that share a bit cost needless counting, never a wrong count.
-MAX_FILTER_BITS, PART_BITS = 1 << 29, 1 << 19
 # The best phrases of a language are chosen from the best of so many parts.
 PARTS = 64
 
@@ -49,11 +46,6 @@ def _longer(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(hashes * np.uint64(31) + words)
 
 
-def _known(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes & np.uint64(8 * len(bits) - 1)
-    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
 def _counts(texts: pa.Array, lang: str, max_words: int, known: np.ndarray | None,
             before: np.ndarray | None) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Phrases of ``texts`` whose parts are all ``known`` and were not all known ``before``, and how often they occur.
@@ -83,7 +75,7 @@ def _counts(texts: pa.Array, lang: str, max_words: int, known: np.ndarray | None
         chosen = piece[size - 1:] == piece[:len(piece) - size + 1]
         for bits, wanted in ((known, True), (before, False)):
             if bits is not None:
-                found = _known(bits, part)
+                found = in_bit_set(bits, part)
                 chosen &= (found[:-1] & found[1:]) == wanted
         at = np.flatnonzero(chosen)
         columns, code = [], word[at]
@@ -116,8 +108,8 @@ def _counted(texts: DataFrame, min_count: int, max_words: int, known: np.ndarray
 
 
 def _bit_set(phrases: DataFrame, n_bits: int) -> np.ndarray:
-    """The hashes of ``phrases`` as a set of ``n_bits``, a power of two.  Tasks build it in parts, packed as bytes."""
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of ``phrases`` as a set of ``n_bits``, a power of two."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch.column(0).unique():
                 split = pc.split_pattern(batch.column(1).filter(pc.equal(batch.column(0), lang)), " ")
@@ -126,19 +118,9 @@ def _bit_set(phrases: DataFrame, n_bits: int) -> np.ndarray:
                 hashes = single[first]
                 for k in range(1, size.max(initial=0)):
                     hashes = np.where(size > k, _longer(hashes, single[np.minimum(first + k, len(single) - 1)]), hashes)
-                at = (hashes & np.uint64(n_bits - 1)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(at // PART_BITS), pa.array(at % PART_BITS)], ["part", "at"])
-
-    def pack(rows: pa.Table) -> pa.Table:
-        bits = np.zeros(min(PART_BITS, n_bits), bool)
-        bits[rows["at"].to_numpy()] = True
-        return pa.table({"part": rows["part"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
 
-    places = phrases.select("lang", "phrase").mapInArrow(place, "part long, at long").distinct()
-    out = np.zeros(n_bits // 8, np.uint8)
-    for part, bits in places.groupBy("part").applyInArrow(pack, "part long, bits binary").collect():
-        out[part * PART_BITS // 8:][:len(bits)] = np.frombuffer(bits, np.uint8)
-    return out
+    return bit_set(phrases.select("lang", "phrase").mapInArrow(hashed, "hash long"), n_bits)
 
 
 def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", min_count: int = MIN_COUNT,
@@ -149,7 +131,8 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(UNDETERMINED)).alias("lang"), F.col(text_col).cast("string").alias("text"))
     proposed = _counted(texts.sample(sample, seed=1), SAMPLE_COUNT, max_words - 1).where("phrase != ''")
-    n_bits = min(MAX_FILTER_BITS, 1 << (16 * proposed.count() + (1 << 16)).bit_length())
+    # phrases that share a bit cost needless counting, never a wrong count
+    n_bits = bits_for(proposed.count())
     known, before, found = _bit_set(proposed, n_bits), None, None
     while True:
         counted = _counted(texts, min_count, max_words, known, before)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tidewater.session import new_work_dir
 
 # Rows that reach a Python function at once while a table is written; texts may be long.
 BATCH_ROWS = 1000
+# Largest set of hashes sent to tasks, and the part of it that one task builds.
+MAX_SET_BITS, PART_BITS = 1 << 29, 1 << 19
 _BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -40,6 +44,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bits_for(n: int) -> int:
+    """Size of a bit set that ``n`` hashes fill thinly, a power of two and at most 64 MB."""
+    return min(MAX_SET_BITS, 1 << (16 * n + (1 << 16)).bit_length())
+
+
+def bit_set(hashes: DataFrame, n_bits: int) -> np.ndarray:
+    """The column ``hash`` of ``hashes`` as a set of ``n_bits`` to send to tasks; they are built in parts, packed as bytes.
+
+    Other hashes may share a bit with one of these, so a hit needs an exact check where that matters.
+    """
+    def pack(rows: pa.Table) -> pa.Table:
+        bits = np.zeros(min(PART_BITS, n_bits), bool)
+        bits[rows["at"].to_numpy()] = True
+        return pa.table({"part": rows["part"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    place = F.col("hash").bitwiseAND(F.lit(n_bits - 1))
+    places = hashes.select(F.floor(place / PART_BITS).alias("part"), (place % PART_BITS).alias("at")).distinct()
+    out = np.zeros(n_bits // 8, np.uint8)
+    for part, bits in places.groupBy("part").applyInArrow(pack, "part long, bits binary").collect():
+        out[part * PART_BITS // 8:][:len(bits)] = np.frombuffer(bits, np.uint8)
+    return out
+
+
+def in_bit_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each of ``hashes`` (unsigned) has its bit in ``bits``."""
+    at = hashes & np.uint64(8 * len(bits) - 1)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Component of each node that ``links`` (a, b) name: columns node and component, its smallest node.
 
