@@ -164,5 +164,6 @@ def read_tokens(spark: SparkSession, folder: str, wanted: list[int] | None = Non
 
     if wanted is not None:
         blocks = blocks.where(F.arrays_overlap("ids", F.array(*map(F.lit, wanted)).cast("array<long>")))
-    return blocks.join(starts, ["shard", "block"]).select(
-        "ids", "lengths", "symbols", "rules", "first_rule", "rule_lengths", "start").mapInArrow(decode, "id long, start long, tokens binary")
+    else:
+        blocks = blocks.drop("rule_lengths")
+    return blocks.join(starts, ["shard", "block"]).drop("shard", "block", "n_tokens").mapInArrow(decode, "id long, start long, tokens binary")
