@@ -1,7 +1,7 @@
 """Per-key stateful processors for ``transformWithStateInPandas``.
 
 State lives in the stream's state store and is checkpointed with it, so
-counters, last values and timers survive a restart.  Within a micro-batch a
+values and timers survive a restart.  Within a micro-batch a
 key's rows are sorted by their ordering columns before they are applied;
 across batches the source delivers each key's rows in order.  Event-time
 timers run on a recorded clock column with a watermark on it, so a replay
@@ -28,84 +28,6 @@ def _all_rows(rows: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFram
     return df.sort_values(list(order), kind="stable").reset_index(drop=True)
 
 
-class OccurrenceCounter(StatefulProcessor):
-    """Numbers each row of a key 1, 2, ... across batches (a per-key counter).
-
-    Output: the key, the ordering columns and ``n``.
-    """
-
-    def __init__(self, key: str, order: Sequence[str], name: str = "n"):
-        self.key, self.order, self.name = key, list(order), name
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _all_rows(rows, self.order)
-        start = self.count.get()[0] if self.count.exists() else 0
-        n = start + np.arange(1, len(df) + 1, dtype=np.int64)
-        self.count.update((int(n[-1]),))
-        out = df[self.order].copy()
-        out.insert(0, self.key, key[0])
-        out[self.name] = n
-        yield out
-
-    def close(self) -> None:
-        pass
-
-
-class FirstSeen(StatefulProcessor):
-    """Passes a key's first row only, remembering keys already seen."""
-
-    def __init__(self, key: str, order: Sequence[str]):
-        self.key, self.order = key, list(order)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "seen boolean")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _all_rows(rows, self.order)
-        if self.seen.exists():
-            return
-        self.seen.update((True,))
-        out = df[self.order].head(1).copy()
-        out.insert(0, self.key, key[0])
-        yield out
-
-    def close(self) -> None:
-        pass
-
-
-class JumpAlert(StatefulProcessor):
-    """Alerts when a value differs from the key's previous valid value by more than ``jump``.
-
-    Output: seq, id, prev_tmp, tmp.  Null and NaN values are skipped.
-    """
-
-    def __init__(self, jump: float = 10.0):
-        self.jump = jump
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", "tmp double")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _all_rows(rows, ["seq"])
-        df = df[df["tmp"].notna()]
-        if df.empty:
-            return
-        tmps = df["tmp"].to_numpy(dtype=float)
-        prev = np.empty_like(tmps)
-        prev[0] = self.last.get()[0] if self.last.exists() else np.nan
-        prev[1:] = tmps[:-1]
-        self.last.update((float(tmps[-1]),))
-        hit = np.abs(prev - tmps) > self.jump
-        yield pd.DataFrame({"seq": df["seq"].to_numpy()[hit], "id": key[0],
-                            "prev_tmp": prev[hit], "tmp": tmps[hit]})
-
-    def close(self) -> None:
-        pass
-
-
 def epoch_micros(clock: pd.Series) -> np.ndarray:
     """Epoch microseconds of a timestamp column (naive values are in the session's UTC)."""
     if getattr(clock.dt, "tz", None) is not None:
@@ -117,97 +39,6 @@ def _timestamps(micros: list[int]) -> pd.Series:
     return pd.Series(pd.to_datetime(micros, unit="us"))
 
 
-def _ceil_ms(micros: int) -> int:
-    return -(-micros // 1000)
-
-
-class NoDropTimer(StatefulProcessor):
-    """Alerts when a key's value has not fallen for ``delay`` of the recorded clock.
-
-    A due timer fires before a row at or after its due time is applied.
-    With no timer pending a row sets one at ``clock + delay``; with one
-    pending, a value strictly below the previous one moves it.  The timer is
-    also registered with the stream, so it fires once the clock's watermark
-    passes it even if the key stays silent.  Output: id, fired_at.
-    """
-
-    def __init__(self, delay_seconds: int = 5, clock: str = "arrived_at"):
-        self.delay = delay_seconds * 1_000_000
-        self.clock = clock
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("state", "last double, due long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _all_rows(rows, ["seq"])
-        df = df[df["tmp"].notna()]
-        last, due = self.state.get() if self.state.exists() else (None, None)
-        fired = []
-        clocks = epoch_micros(df[self.clock])
-        for c, tmp in zip(clocks, df["tmp"].to_numpy(dtype=float)):
-            if due is not None and due <= c:
-                fired.append(due)
-                self.handle.deleteTimer(_ceil_ms(due))
-                due = None
-            if due is None:
-                due = int(c) + self.delay
-                self.handle.registerTimer(_ceil_ms(due))
-            elif last is not None and tmp < last:
-                self.handle.deleteTimer(_ceil_ms(due))
-                due = int(c) + self.delay
-                self.handle.registerTimer(_ceil_ms(due))
-            last = float(tmp)
-        if last is not None:
-            self.state.update((last, due))
-        if fired:
-            yield pd.DataFrame({"id": key[0], "fired_at": _timestamps(fired)})
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if not self.state.exists():
-            return
-        last, due = self.state.get()
-        if due is None or _ceil_ms(due) != expiredTimerInfo.getExpiryTimeInMs():
-            return
-        self.state.update((last, None))
-        yield pd.DataFrame({"id": [key[0]], "fired_at": _timestamps([due])})
-
-    def close(self) -> None:
-        pass
-
-
-class DelayedTimer(StatefulProcessor):
-    """Emits each row at once and, through a timer, a message ``delay`` after it.
-
-    Timers of one key with the same due time collapse into one.  Output:
-    kind, seq, id, at.
-    """
-
-    def __init__(self, delay_seconds: int = 5, clock: str = "arrived_at"):
-        self.delay_ms = delay_seconds * 1000
-        self.clock = clock
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _all_rows(rows, ["seq"])
-        at = df[self.clock]
-        for ms in set((epoch_micros(at) // 1000 + self.delay_ms).tolist()):
-            self.handle.registerTimer(int(ms))
-        yield pd.DataFrame({"kind": "row", "seq": df["seq"], "id": key[0], "at": at})
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        at = _timestamps([expiredTimerInfo.getExpiryTimeInMs() * 1000])
-        yield pd.DataFrame({"kind": ["timer"], "seq": pd.array([None], dtype="Int64"),
-                            "id": [key[0]], "at": at})
-
-    def close(self) -> None:
-        pass
-
-
 class SilenceWatch(StatefulProcessor):
     """User keyed logic: report a sensor that stays silent for ``timeout`` of event time.
 
@@ -266,8 +97,3 @@ def keyed_process(df: DataFrame, key: str, processor: StatefulProcessor, output_
     return df.groupBy(key).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=output_schema,
         outputMode="Append", timeMode=time_mode)
-
-
-def with_clock(df: DataFrame, clock: str = "arrived_at") -> DataFrame:
-    """Keep the recorded clock as a timestamp column usable for a watermark."""
-    return df.withColumn(clock, F.col(clock).cast("timestamp"))
