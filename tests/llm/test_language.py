@@ -59,3 +59,6 @@ def test_odd_texts_and_no_training_rows(spark):
     assert identify(no_documents(spark), model).count() == 0
     untaught = identify(documents(spark, ["abc"]), train(no_documents(spark)))
     assert untaught.where(F.col("lang_pred") != "und").count() == 0
+    for texts in (["123", " "], ["", "!?"]):
+        untaught = identify(documents(spark, ["abc"]), train(documents(spark, texts)))
+        assert [r.lang_pred for r in untaught.collect()] == ["und"] * 3

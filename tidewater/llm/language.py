@@ -159,12 +159,13 @@ def train(labelled: DataFrame, text_col: str = "text", language_col: str = "lang
     """Learn the languages in ``language_col`` from about ``max_documents`` texts each.
 
     The texts are chosen by a hash of their id.  Rows without a text or language do not count.
-    Without any row the model has no language.
+    Without any row, or any letter in them, the model has no language.
     """
     known = labelled.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull())
     totals = {r[0]: r[1] for r in known.groupBy(language_col).count().collect()}
+    untaught = LanguageModel([], *[np.zeros(0)] * 8)
     if not totals:
-        return LanguageModel([], *[np.zeros(0)] * 8)
+        return untaught
     million = 1_000_000
     shares = F.create_map(*[F.lit(x) for language, total in sorted(totals.items())
                             for x in (language, int(million * min(1.0, max_documents / total)) + 1)])
@@ -172,6 +173,8 @@ def train(labelled: DataFrame, text_col: str = "text", language_col: str = "lang
     counts = (sample.select(F.col(language_col).cast("string"), F.col(text_col).cast("string"))
               .mapInArrow(_count_grams, "language string, gram long, n long")
               .groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas())
+    if counts.empty:  # no text has a letter
+        return untaught
     languages = sorted(counts["language"].unique())
     index = {name: k for k, name in enumerate(languages)}
     return _build(languages, counts["language"].map(index).to_numpy(np.int64), counts["gram"].to_numpy(np.int64),
