@@ -1,5 +1,7 @@
 import base64
+import datetime as dt
 import hashlib
+import re
 
 from tidewater.llm.archive import header_value, read_records, write_archive
 
@@ -23,6 +25,8 @@ def test_round_trip(spark, scratch):
         body = payload if row.kind == "response" else b""
         assert bytes(row.record) == row.header.encode() + body + b"\r\n\r\n"
         assert f"Content-Length: {len(body)}\r\n" in row.header
+        date = re.search(r"WARC-Date: (\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ)\r\n", row.header)[1]
+        assert abs(dt.datetime.fromisoformat(date) - dt.datetime.now(dt.UTC)) < dt.timedelta(minutes=10)
 
 
 def test_empty_table_and_short_payloads(spark, scratch):

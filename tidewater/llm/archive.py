@@ -36,6 +36,7 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     equal payloads the one with the smallest id becomes a response and the others revisit it;
     payloads shorter than ``min_revisit_bytes`` are always responses.  Rows repeated
     with the same id and payload are one record.  A null id sorts last, as record ``unknown``.
+    Records carry the time at which the archive is written, in UTC.
     """
     payload = F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_col).cast("bigint").alias("page_id"),
@@ -52,8 +53,10 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     first = index.groupBy("content").agg(F.min("page_id").alias("original"))
     revisits = (F.col("payload_bytes") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("original"))
     urn = lambda page: F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("unknown")), F.lit(">"))
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     header = _headers(
         ("WARC-Type", F.when(revisits, "revisit").otherwise("response")),
+        ("WARC-Date", now),
         ("WARC-Record-ID", urn(F.col("page_id"))),
         ("WARC-Target-URI", F.col("url")),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
