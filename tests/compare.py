@@ -12,7 +12,7 @@ import os
 
 import duckdb
 
-TABLES = ["readings", "sensor_feed", "text_lines", "temp_store", "word_store"]
+TABLES = ["readings", "sensor_feed", "text_lines", "temp_store", "word_store", "sensor_settings"]
 EPOCH = dt.datetime(1970, 1, 1)
 
 

@@ -28,7 +28,8 @@ def test_matches_reference_sql(spark, data_root, name):
 @pytest.mark.parametrize("name", ["high_temp_filter", "running_max_by_row", "over_arrival_rows",
                                   "allowed_lateness_firings", "session_event_count",
                                   "word_running_count_files", "feed_json_ingest", "feed_csv_ingest",
-                                  "readings_quality_report", "count_tumble_words"])
+                                  "readings_quality_report", "count_tumble_words", "readings_with_settings",
+                                  "limit_breach_episodes", "minute_series", "silence_report", "hourly_top_words"])
 def test_odd_tables(spark, data_root, name):
     base = os.path.join(data_root, "odd")
     problem = diff(JOBS[name](spark, base), base, reference_sql(name))

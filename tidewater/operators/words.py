@@ -11,7 +11,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.strings import split_parts
@@ -28,6 +30,25 @@ def tokenize(lines: DataFrame, sep: str = " ", line: str = "line",
             .withColumn("one", F.lit(1)))
 
 
+def spoken_words(line: Column) -> Column:
+    """Array of the words of a text without regard to case, punctuation and the encoding of accents.
+
+    Words are runs of letters, marks and decimal digits of the text in composed form (NFC) and lower case.
+    """
+    def composed(texts: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(texts, form="NFC")
+
+    return F.regexp_extract_all(F.lower(F.arrow_udf(composed, "string")(line)), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+
+
+def top_words_by_hour(lines: DataFrame, k: int = 10, line: str = "line", clock: str = "arrived_at") -> DataFrame:
+    """The ``k`` most frequent spoken words of each hour: hour, rank, word, ct; ties in code point order."""
+    counts = (lines.select(F.date_trunc("hour", clock).alias("hour"), F.explode(spoken_words(F.col(line))).alias("word"))
+              .groupBy("hour", "word").agg(F.count("*").alias("ct")))
+    place = F.row_number().over(Window.partitionBy("hour").orderBy(F.col("ct").desc(), "word"))
+    return counts.withColumn("rank", place).where(F.col("rank") <= k).select("hour", "rank", "word", "ct")
+
+
 def word_count(words: DataFrame, word: str = "word") -> DataFrame:
     """Final count per word (map-side partial counts, then one shuffle)."""
     return words.groupBy(word).agg(F.count(F.lit(1)).alias("ct"))

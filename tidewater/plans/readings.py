@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import user
 from tidewater.functions.strings import valid_double
-from tidewater.operators import alerts, lateness, quality, routing, running, windows
+from tidewater.operators import alerts, lateness, quality, routing, running, series, settings, windows
 from tidewater.operators.resources import (SensorCatalog, fahrenheit_with_id_check,
                                            map_with_resource)
 from tidewater.sinks import topics
@@ -20,7 +20,7 @@ from tidewater.sinks.documents import index_content
 from tidewater.sinks.relational import latest_per_key, merge_into
 from tidewater.sinks.stores import Store, deliver
 from tidewater.sources import feed as feed_parsing
-from tidewater.sources.tables import event_time_readings, feed, load, once_per_delivery, readings
+from tidewater.sources.tables import event_time_readings, feed, load, once_per_delivery, readings, sensor_settings
 
 READINGS_COLS = ["seq", "id", "ts", "tmp"]
 
@@ -289,6 +289,28 @@ def no_drop_alert(spark: SparkSession, base_dir: str, delay: int = 5) -> DataFra
     return alerts.no_drop_alerts(readings(spark, base_dir), delay)
 
 
+# Settings, series and silence ---------------------------------------------------
+
+def readings_with_settings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each reading with the settings in force for its sensor, and whether it is over the limit."""
+    return settings.with_settings(readings(spark, base_dir).select(*READINGS_COLS), sensor_settings(spark, base_dir))
+
+
+def limit_breach_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of readings above the limit that the sensor's settings allow, with length and peak."""
+    return settings.breach_episodes(readings(spark, base_dir), sensor_settings(spark, base_dir))
+
+
+def minute_series(spark: SparkSession, base_dir: str, step: int = 60, longest_fill: int = 600) -> DataFrame:
+    """An even series of mean temperatures per sensor, with short gaps filled."""
+    return series.even_series(event_time_readings(readings(spark, base_dir)), step, longest_fill)
+
+
+def silence_report(spark: SparkSession, base_dir: str, timeout: int = 5) -> DataFrame:
+    """Stretches without a reading per sensor, also those that last to the end."""
+    return series.silences(event_time_readings(load(spark, base_dir, "readings")), timeout)
+
+
 # Quality ----------------------------------------------------------------------
 
 def readings_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:

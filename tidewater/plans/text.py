@@ -124,3 +124,8 @@ def kafka_lines_sink(spark: SparkSession, base_dir: str, store: Store | None = N
     """Publish the landing lines as raw text messages without a key, and return the topic's messages."""
     lines = text_lines(spark, base_dir, LANDING).select("line_id", F.lit(None).cast("string").alias("key"), F.col("line").alias("value"))
     return deliver(lines, ["line_id"], "topic", store).select("value")
+
+
+def hourly_top_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The most frequent words of each hour over all text, whatever their case, punctuation and encoding."""
+    return words.top_words_by_hour(text_lines(spark, base_dir), k)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Delivery ids of the at-least-once tables.
-DELIVERY_ID = {"readings": "seq", "sensor_feed": "msg_id", "text_lines": "line_id"}
+DELIVERY_ID = {"readings": "seq", "sensor_feed": "msg_id", "text_lines": "line_id", "sensor_settings": "change_id"}
 
 # Epoch-second stamps at or above this value are taken to be milliseconds.
 MILLIS_THRESHOLD = 100_000_000_000
@@ -36,6 +36,11 @@ def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return once_per_delivery(load(spark, base_dir, "readings"), "seq")
 
 
+def sensor_settings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settings messages, one row per distinct ``change_id``."""
+    return once_per_delivery(load(spark, base_dir, "sensor_settings"), "change_id")
+
+
 def feed(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
     """Sensor topic messages, one row per distinct ``msg_id``.
 
