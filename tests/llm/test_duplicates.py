@@ -86,3 +86,29 @@ def test_known_words_in_a_new_order_stay(spark):
     shuffled = random.Random(3).sample(words, len(words))
     docs = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(shuffled))], "doc_id long, text string")
     assert {r.doc_id: r.text for r in remove_repeated_passages(docs).collect()} == {0: " ".join(words), 1: " ".join(shuffled)}
+
+
+def test_removed_words_equal_a_plain_search(spark):
+    """Texts made up of pieces of each other: every word in a run of 50 that stands earlier goes, and no other."""
+    rng = random.Random(5)
+    pool = [f"w{rng.randrange(10 ** 6)}" for _ in range(3000)]
+    texts = []
+    for _ in range(60):
+        pieces = []
+        for _ in range(rng.randrange(1, 7)):
+            source = rng.choice([pool, *[t for t in texts if t]])
+            at = rng.randrange(len(source))
+            pieces += source[at:at + rng.choice([20, 49, 50, 51, 70, 160, 400])]
+        texts.append(pieces)
+    first, wanted = {}, []
+    for doc, words in enumerate(texts):
+        gone = set()
+        for k in range(len(words) - 49):
+            origin = first.setdefault(tuple(words[k:k + 50]), (doc, k))
+            if origin[0] != doc or k - origin[1] >= 50:
+                gone.update(range(k, k + 50))
+        wanted.append([w for k, w in enumerate(words) if k not in gone])
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+    rows = {r.doc_id: r.text.split() for r in remove_repeated_passages(docs).collect()}
+    assert sum(map(len, wanted)) < sum(map(len, texts)) / 2
+    assert [rows[k] for k in range(len(texts))] == wanted

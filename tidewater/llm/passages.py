@@ -3,7 +3,9 @@
 A passage repeats if at least ``MIN_WORDS`` words in a row stand in the same order somewhere
 earlier, without regard to case and punctuation, wherever it begins and ends.  Every window of
 so many words has an anchor, the smallest digest of the shorter word groups in it.  Equal windows
-have equal anchors, so only windows whose anchor repeats are compared over all documents.
+have equal anchors, so only windows whose anchor repeats are compared over all documents.  A part of them,
+chosen by digest, comes first: between two that follow each other in an earlier text too, all words
+are known to repeat, and only the windows elsewhere are compared then.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from tidewater.llm.bytes import run_hashes, slices, utf8
 from tidewater.llm.tables import bit_set, bits_for, in_bit_set, stored
 
 MIN_WORDS = 50
+# One window in so many is compared first.
+FIRST_SHARE = 8
 _SPACE = 32
 
 
@@ -74,9 +78,26 @@ class _Words:
             out.append(np.repeat(values, np.minimum(counts, 2)).view(np.int64))
         return out
 
-    def windows(self, repeated: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Windows whose anchor is in the bit set ``repeated``: bounds by text, first word, digest, and the characters that go with them."""
+    def _inside(self, known: list[list[dict] | None]) -> np.ndarray:
+        """Whether each window begins between ``first`` and ``last`` of a stretch that is ``known`` for its text."""
+        opened = np.zeros(len(self.starts) + 2, np.int32)
+        for base, stretches in zip(self.first, known):
+            for stretch in stretches or ():
+                opened[base + stretch["first"] + 1] += 1
+                opened[base + stretch["last"]] -= 1
+        return np.cumsum(opened)[:len(self.anchors)] > 0
+
+    def windows(self, repeated: np.ndarray, known: list[list[dict] | None] | None) -> tuple[np.ndarray, ...]:
+        """Windows whose anchor is in the bit set ``repeated``: bounds by text, first word, digest, and the characters that go with them.
+
+        Without ``known`` these are the windows to compare first, else the others outside of ``known`` stretches.
+        """
         at = np.flatnonzero(in_bit_set(repeated, self.anchors) & (self.anchors > 0))
+        if known is not None:
+            at = at[~self._inside(known)[at]]
+        digests = self._digests(at, self.size)
+        wanted = (digests >> np.uint64(32)) % np.uint64(FIRST_SHARE) == 0
+        at, digests = (values[wanted if known is None else ~wanted] for values in (at, digests))
         text = np.searchsorted(self.first, at, side="right") - 1
         low, high = self.bounds[text], self.bounds[text + 1] - 1
         final = at + self.size - 1
@@ -90,7 +111,7 @@ class _Words:
         following = self.starts[np.minimum(final + 1, len(self.starts) - 1)]
         end = np.where(final + 1 == self.first[text + 1], high, np.minimum(after, following))
         points = np.concatenate([[0], np.cumsum((self.data & 0xC0) != 0x80)])
-        return (np.searchsorted(text, np.arange(len(self.bounds))), at - self.first[text], self._digests(at, self.size),
+        return (np.searchsorted(text, np.arange(len(self.bounds))), at - self.first[text], digests,
                 points[start] - points[low], points[end] - points[low])
 
 
@@ -106,10 +127,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         offsets = np.concatenate([[0], np.cumsum([len(values) for values in lists])]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *lists])))
 
-    def windows(texts: pa.Array) -> pa.Array:
-        columns, offsets, done = [], [np.zeros(1, np.int64)], 0
+    def windows(texts: pa.Array, known: pa.Array | None = None) -> pa.Array:
+        columns, offsets, done, n_texts = [], [np.zeros(1, np.int64)], 0, 0
         for part in slices(texts):
-            bounds, *found = _Words(part, min_words).windows(sent.value)
+            stretches = None if known is None else known.slice(n_texts, len(part)).to_pylist()
+            bounds, *found = _Words(part, min_words).windows(sent.value, stretches)
+            n_texts += len(part)
             columns.append(found)
             offsets.append(bounds[1:] + done)
             done += bounds[-1]
@@ -123,18 +146,45 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     listed = texts.select(F.explode(F.arrow_udf(anchors, "array<bigint>")("text")).alias("hash"))
     several = stored(listed.groupBy("hash").count().where("count > 1").select("hash"), "anchors")
     sent = docs.sparkSession.sparkContext.broadcast(bit_set(several, bits_for(several.count())))
-    found = F.arrow_udf(windows, "array<struct<word:int,digest:bigint,start:int,end:int>>")
-    runs = stored(texts.select("id", "text_hash", F.inline(found("text"))), "windows")
-    originals = runs.groupBy("digest").agg(F.min(F.struct("id", "text_hash", "word")).alias("original"))
-    same_text = F.col("id").eqNullSafe(F.col("original.id")) & (F.col("text_hash") == F.col("original.text_hash"))
-    repeats = runs.join(originals, "digest").where(
-        ~same_text | (F.col("word") - F.col("original.word") >= min_words))
+    kind = "array<struct<word:int,digest:bigint,start:int,end:int>>"
+    first = F.arrow_udf(lambda text: windows(text), kind)
+    others = F.arrow_udf(lambda text, known: windows(text, known), kind)
+    repeats = stored(_repeats(stored(texts.select("id", "text_hash", F.inline(first("text"))), "windows"), min_words), "repeats")
+    known = _stretches(repeats, min_words).withColumnsRenamed({"id": "known_id", "text_hash": "known_hash"})
+    with_known = texts.join(known, F.col("id").eqNullSafe(F.col("known_id")) & (F.col("text_hash") == F.col("known_hash")), "left")
+    rest = stored(with_known.select("id", "text_hash", F.inline(others("text", "known"))), "windows")
+    repeats = repeats.unionByName(_repeats(rest, min_words)).select("id", "text_hash", "word", "start", "end")
     by_word = Window.partitionBy("id", "text_hash").orderBy("word")
     apart = F.coalesce(F.col("word") - F.lag("word").over(by_word) > min_words, F.lit(False)).cast("int")
     return (repeats.withColumn("apart", apart).withColumn("run", F.sum("apart").over(by_word))
             .groupBy("id", "text_hash", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run"))
 
 
+def _repeats(windows: DataFrame, min_words: int) -> DataFrame:
+    """Windows that stand earlier too, with the place of their first occurrence as ``original``."""
+    originals = windows.groupBy("digest").agg(F.min(F.struct("id", "text_hash", "word")).alias("original"))
+    same_text = F.col("id").eqNullSafe(F.col("original.id")) & (F.col("text_hash") == F.col("original.text_hash"))
+    return windows.join(originals, "digest").drop("digest").where(
+        ~same_text | (F.col("word") - F.col("original.word") >= min_words))
+
+
+def _stretches(repeats: DataFrame, min_words: int) -> DataFrame:
+    """Per text the stretches, as first and last window, between windows that follow each other likewise in one earlier text.
+
+    Such windows touch, so all windows between them stand in that text too.
+    """
+    by_word = Window.partitionBy("id", "text_hash").orderBy("word")
+    before = F.lag(F.struct("word", "original")).over(by_word)
+    step = F.col("word") - F.col("before.word")
+    origin = lambda row: F.struct(F.col(f"{row}.id"), F.col(f"{row}.text_hash"))
+    follows = ((step <= min_words) & (step == F.col("original.word") - F.col("before.original.word"))
+               & origin("original").eqNullSafe(origin("before.original")))
+    return (repeats.withColumn("before", before).withColumn("breaks", (~F.coalesce(follows, F.lit(False))).cast("int"))
+            .withColumn("chain", F.sum("breaks").over(by_word))
+            .groupBy("id", "text_hash", "chain").agg(F.min("word").alias("first"), F.max("word").alias("last")).where("first < last")
+            .groupBy("id", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("known")))
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              min_words: int = MIN_WORDS, spans_col: str = "removed") -> DataFrame:
     """Take repeated passages out of ``text_col`` and note them in ``spans_col``.
