@@ -3,6 +3,7 @@ from collections import Counter
 
 from rows import ODD_TEXTS, documents, no_documents, prose
 
+from tidewater.llm.queries import quality_verdicts
 from tidewater.llm.quality import learn_rules, text_statistics, verdict
 
 
@@ -38,3 +39,12 @@ def test_without_labels_everything_stays(spark):
     statistics = text_statistics(no_documents(spark))
     assert learn_rules(statistics.withColumn("quality", statistics.id.cast("int")), "quality") == []
     assert text_statistics(documents(spark, ["a"])).where(verdict([])).count() == 3
+
+
+def test_verdicts_can_be_filtered(spark, data_root):
+    """A filter moves below the statistics; they are still computed in linear time."""
+    found = quality_verdicts(spark, f"{data_root}/sf0.001")
+    rows = found.collect()
+    assert {r.doc_id for r in found.where("not base_failed").collect()} == {r.doc_id for r in rows if not r.base_failed}
+    assert {r.doc_id for r in found.where("kept").collect()} == {r.doc_id for r in rows if r.kept}
+    assert all((r.base_failed and not r.kept) or not r.base_failed for r in rows) and any(r.kept for r in rows)

@@ -9,6 +9,7 @@ into one Spark conditional expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,20 +37,30 @@ FEATURES = {
 }
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often it is used and wherever Spark moves the expression."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _window_hashes(word_hashes: Column) -> Column:
+    """A hash of each ``WINDOW`` words in a row."""
+    return F.when(F.size(word_hashes) >= WINDOW, F.transform(
+        F.sequence(F.lit(0), F.size(word_hashes) - WINDOW),
+        lambda i: F.xxhash64(*[F.get(word_hashes, i + k) for k in range(WINDOW)]))).otherwise(F.array().cast("array<bigint>"))
+
+
 def _repeated_words(hashes: Column) -> Column:
     """Words covered by windows whose hash occurs twice or more in ``hashes``."""
-    ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-
     def again(pairs: Column) -> Column:
         return F.filter(pairs, lambda x, k: (F.get(pairs, k - 1)["h"] == x["h"]) | (F.get(pairs, k + 1)["h"] == x["h"]))
 
-    # transform over a one-element array names the sorted pairs, so that they are sorted once
-    twice = F.get(F.transform(F.array(ordered), again), F.lit(0))
-    starts = F.sort_array(F.transform(twice, lambda x: x["i"]))
+    ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    starts = F.sort_array(F.transform(_once(ordered, again), lambda x: x["i"]))
     none = F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).cast("bigint").alias("words"))
-    return F.aggregate(starts, none, lambda state, i: F.struct(
+    covered = F.aggregate(starts, none, lambda state, i: F.struct(
         i.alias("last"), (state["words"] + F.least(F.lit(WINDOW), i - state["last"])).alias("words")),
         lambda state: state["words"])
+    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("bigint")).otherwise(covered)
 
 
 def text_statistics(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -61,29 +72,26 @@ def text_statistics(df: DataFrame, text_col: str = "text") -> DataFrame:
     are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    words, lines, hashes = F.col("__words"), F.col("__lines"), F.col("__windows")
-    word_hash = F.col("__word_hashes")
-    windows = F.when(F.size(words) >= WINDOW, F.transform(
-        F.sequence(F.lit(0), F.size(words) - WINDOW),
-        lambda i: F.xxhash64(*[F.get(word_hash, i + k) for k in range(WINDOW)]))).otherwise(F.array().cast("array<bigint>"))
-    measured = (
-        df.withColumn("__words", F.array_remove(F.split(text, r"[ \t\n\x0B\f\r]+"), ""))
-        .withColumn("__lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t\n\x0B\f\r]")))
-        .withColumn("__word_hashes", F.transform(words, lambda w: F.xxhash64(w)))
-        .withColumn("__windows", windows))
     long = lambda column: column.cast("bigint")
+    words = F.array_remove(F.split(text, r"[ \t\n\x0B\f\r]+"), "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t\n\x0B\f\r]"))
+    of_words = _once(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: F.struct(
+        long(F.size(hashes)).alias("n_words"), long(F.size(F.array_distinct(hashes))).alias("n_distinct_words"),
+        _once(_window_hashes(hashes), _repeated_words).alias("n_repeat_words")))
+    of_lines = _once(lines, lambda found: F.struct(
+        long(F.size(found)).alias("n_lines"), long(F.size(found) - F.size(F.array_distinct(found))).alias("n_dup_lines")))
+    measured = df.withColumns({"__of_words": of_words, "__of_lines": of_lines})
     return measured.withColumns({
-        "n_words": long(F.size(words)),
+        "n_words": F.col("__of_words.n_words"),
         "word_chars": long(F.length(F.translate(text, WHITE_SPACE, ""))),
         "n_symbols": long(F.regexp_count(text, F.lit("[#*$%&|<>]"))),
-        "n_dup_lines": long(F.size(lines) - F.size(F.array_distinct(lines))),
-        "n_repeat_words": F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("bigint"))
-        .otherwise(_repeated_words(hashes)),
+        "n_dup_lines": F.col("__of_lines.n_dup_lines"),
+        "n_repeat_words": F.col("__of_words.n_repeat_words"),
         "n_upper": long(F.regexp_count(text, F.lit(r"\p{Lu}"))),
         "n_digits": long(F.regexp_count(text, F.lit("[0-9]"))),
-        "n_distinct_words": long(F.size(F.array_distinct(word_hash))),
-        "n_lines": long(F.size(lines)),
-    }).drop("__words", "__lines", "__word_hashes", "__windows")
+        "n_distinct_words": F.col("__of_words.n_distinct_words"),
+        "n_lines": F.col("__of_lines.n_lines"),
+    }).drop("__of_words", "__of_lines")
 
 
 def feature(name: str) -> Column:
