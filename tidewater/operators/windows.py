@@ -9,13 +9,15 @@ timestamp column and bounds stay timestamps.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.strings import valid_double
+from tidewater.operators.groups import whole_groups
 
 
 def _seconds(n: int) -> str:
@@ -142,21 +144,28 @@ def processing_sessions(df: DataFrame, gap: int = 5, key: str = "id", clock: str
                       F.col("ct").cast("bigint").alias("ct"))
 
 
-def apply_per_window(df: DataFrame, fn: Callable[[str, pd.Timestamp, pd.Timestamp, pd.DataFrame], int],
+def apply_per_window(df: DataFrame, fn: Callable[[str, pd.Timestamp, pd.Timestamp, dict[str, np.ndarray]], int],
                      size: int, key: str = "word", clock: str = "arrived_at") -> DataFrame:
     """Call ``fn(key, start, end, rows)`` once per key and processing-time window.
 
-    ``fn`` sees the window's whole content in one call and returns a count.
-    Output: key, window_start, window_end, ct.
+    ``fn`` sees the window's whole content in one call, as an array for each
+    column, and returns a count.  Output: key, window_start, window_end, ct.
+
+    Most windows hold a few rows, so a task takes many of them from each
+    Arrow batch of its sorted rows.
     """
+    content = [c for c in df.columns if c != key]
     staged = df.withColumn("_w", window_column(F.col(clock), size)).select(
-        key, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-        *[c for c in df.columns if c != key])
+        key, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *content)
+    group = [key, "window_start"]
 
-    def per_group(rows: pd.DataFrame) -> pd.DataFrame:
-        k, start, end = rows[key].iloc[0], rows["window_start"].iloc[0], rows["window_end"].iloc[0]
-        ct = fn(k, start, end, rows)
-        return pd.DataFrame({key: [k], "window_start": [start], "window_end": [end], "ct": [ct]})
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, edges in whole_groups(batches, group):
+            arrays = {c: rows[c].to_numpy() for c in content}
+            out = rows[[key, "window_start", "window_end"]].iloc[edges[:-1]]
+            cts = [fn(k, start, end, {c: a[lo:hi] for c, a in arrays.items()})
+                   for k, start, end, lo, hi in zip(out[key], out["window_start"], out["window_end"], edges, edges[1:])]
+            yield out.assign(ct=cts)
 
     schema = f"{key} string, window_start timestamp, window_end timestamp, ct long"
-    return staged.groupBy(key, "window_start", "window_end").applyInPandas(per_group, schema)
+    return staged.repartition(*group).sortWithinPartitions(*group).mapInPandas(run, schema)

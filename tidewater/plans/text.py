@@ -6,6 +6,7 @@ from splitting on the single space and compare exactly.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +86,7 @@ def tumble_offset_word_count(spark: SparkSession, base_dir: str, size: int = 5,
     return out.select("window_start", "window_end", "word", "ct")
 
 
-def count_pairs(word: str, start: pd.Timestamp, end: pd.Timestamp, rows: pd.DataFrame) -> int:
+def count_pairs(word: str, start: pd.Timestamp, end: pd.Timestamp, rows: dict[str, np.ndarray]) -> int:
     """User window function: the number of (word, 1) pairs in the window."""
     return int(rows["one"].sum())
 
