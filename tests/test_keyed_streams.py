@@ -1,17 +1,18 @@
 """Stream jobs with carried state: cut anywhere and stopped in between, they give what one batch run gives."""
 
 import datetime as dt
+import pathlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators import alerts, lateness, routing, words
+from tidewater.operators import alerts, lateness, routing, windows, words
 from tidewater.sources.streams import read_landing
 from tidewater.sources.tables import event_time_readings
-from tidewater.streaming import keyed
+from tidewater.streaming import keyed, upserts
 from tidewater.streaming.carried import KeyedState, delivered, route
-from tidewater.streaming.jobs import run_available
+from tidewater.streaming.jobs import run_available, window_upserts
 
 START = dt.datetime(2024, 5, 6, 6)
 
@@ -119,3 +120,12 @@ def test_state_of_many_batches_and_a_retry(spark, scratch):
     for batch in (0, 1, 20, 21, 41, 42):
         want = {b % 5: b for b in range(batch)}
         assert {r.k: r.v for r in state.before(batch).collect()} == want
+
+
+def test_window_sums_remember_a_position_instead_of_every_reading(spark, readings, scratch, slices=4):
+    replay(spark, readings, "seq", scratch, lambda s: window_upserts(s, f"{scratch}/windows", f"{scratch}/kept"), slices)
+    got = upserts.current(spark, f"{scratch}/windows", ["id", "window_start"]).select("id", "window_start", "window_end", "ct", F.round("sum_tmp", 6))
+    valid = F.when(~F.isnan("tmp"), F.col("tmp"))
+    want = windows.event_windows(event_time_readings(readings), 60, aggs=[F.count("*").alias("ct"), F.round(F.sum(valid), 6)])
+    assert rows_of(got) == rows_of(want)
+    assert not list(pathlib.Path(scratch).rglob("state/*/*"))

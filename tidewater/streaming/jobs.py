@@ -17,10 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.strings import valid_double
 from tidewater.operators import words
+from tidewater.operators.windows import event_windows
 from tidewater.sinks.files import CSV_OPTIONS
 from tidewater.sources import feed as parsing
-from tidewater.sources.tables import MILLIS_THRESHOLD
+from tidewater.sources.tables import event_time_readings
 from tidewater.streaming import upserts
+from tidewater.streaming.carried import KeyedState, in_order
 
 
 def run_available(query: StreamingQuery, timeout: int | None = None) -> None:
@@ -40,25 +42,32 @@ def _start(df: DataFrame, checkpoint: str, mode: str,
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def window_upserts(readings: DataFrame, out: str, checkpoint: str, size: int = 60,
-                   delay: str = "4000 seconds") -> StreamingQuery:
+def window_upserts(readings: DataFrame, out: str, checkpoint: str, size: int = 60, delay: int = 4000) -> StreamingQuery:
     """Event-time window count and valid-temperature sum per sensor, upserted per batch.
 
-    A ``seq`` counts once even when repeated in a later batch; rows without
-    a usable second-resolution ``ts`` are left out.  The watermark trails the
-    largest event time by ``delay``; windows are upserted keyed by
-    (id, window_start).
+    Readings arrive in the order of ``seq``, which counts once even when repeated in a later batch; rows
+    without a usable second-resolution ``ts`` are left out.  The watermark trails the largest event time of
+    earlier batches by ``delay`` seconds, and windows that ended before it take no more readings.  The
+    table of windows, keyed by (id, window_start), is the state too: a batch adds to the windows still open.
     """
-    events = (readings
-              .where(F.col("ts").isNotNull() & (F.col("ts") < MILLIS_THRESHOLD))
-              .withColumn("rt", F.timestamp_seconds("ts"))
-              .withWatermark("rt", delay)
-              .dropDuplicates(["seq"]))
-    agg = events.groupBy("id", F.window("rt", f"{size} seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("ct"), F.sum(valid_double("tmp")).alias("sum_tmp"))
-    changes = agg.select("id", F.unix_seconds("w.start").alias("window_start"),
-                         F.unix_seconds("w.end").alias("window_end"), "ct", "sum_tmp")
-    return _start(changes, checkpoint, "update", upserts.batch_writer(out), "window_upserts")
+    spark = readings.sparkSession
+    windows = KeyedState(spark, out, ["id", "window_start", "window_end"],
+                         "id string, window_start long, window_end long, ct long, sum_tmp double")
+    largest = KeyedState(spark, f"{checkpoint}/largest", ["job"], "job string, ts long")
+
+    def step(new: DataFrame, batch_id: int) -> None:
+        seen = next((row["ts"] for row in largest.before(batch_id).collect()), None)
+        still_open = F.lit(True) if seen is None else F.col("window_end") > seen - delay
+        totals = [F.count(F.lit(1)).alias("ct"), F.sum(valid_double("tmp")).alias("sum_tmp")]
+        added = event_windows(event_time_readings(new), size, aggs=totals).withColumn("changed", F.lit(True))
+        known = windows.before(batch_id).withColumn("changed", F.lit(False))
+        merged = added.unionByName(known).where(still_open).groupBy(*windows.keys).agg(
+            F.sum("ct").alias("ct"), F.sum("sum_tmp").alias("sum_tmp"), F.bool_or("changed").alias("changed"))
+        windows.write(merged.where("changed").drop("changed"), batch_id)
+        latest = event_time_readings(new).agg(F.greatest(F.max("ts"), F.lit(seen).cast("long")).alias("ts"))
+        largest.write(latest.where("ts is not null").select(F.lit("all").alias("job"), "ts"), batch_id)
+
+    return in_order(readings.select("seq", "id", "ts", "tmp"), "seq", checkpoint, step, "window_upserts")
 
 
 def dedup_table(readings: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
