@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from tidewater.operators import alerts
@@ -84,3 +85,18 @@ def test_no_drop_alerts_with_partitions_that_have_no_rows(spark):
     assert found.count() == 3
     found.unpersist()
     assert alerts.no_drop_alerts(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_entering_timers_are_passed_on_batch_by_batch():
+    """A task must not hold all buckets of its keys at once."""
+    def batches():
+        for n in range(100):
+            taken.append(n)
+            yield pd.DataFrame({"id": [f"th_{n // 2}"], "_b": [n % 2], "first_tmp": [1.0], "last_tmp": [1.0], "later_start": [True],
+                                "end_due": [n], "cand_c": [[0]], "cand_due": [[5]]})
+
+    taken = []
+    folded = alerts._fold(batches())
+    assert next(folded).values.tolist() == [["th_0", 0, pd.NA, pd.NA, False]] and len(taken) == 2
+    rest = pd.concat(list(folded))
+    assert len(rest) == 99 and rest["is_last"].sum() == 50 and rest["d_in"].dropna().tolist() == list(range(0, 100, 2))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.strings import valid_double
+from tidewater.operators.groups import whole_groups
 from tidewater.operators.ordered import DEFAULT_BUCKET_WIDTH, bucket_of, previous_rows
 
 
@@ -70,114 +71,105 @@ _ENTRY = "id string, _b long, d_in long, prev_tmp double, is_last boolean"
 
 
 def _groups(batches: Iterator[pd.DataFrame], key: str,
-            cols: Sequence[str]) -> Iterator[tuple[dict[str, np.ndarray], int, int]]:
-    """Whole (key, bucket) groups of sorted batches, as column arrays and a row range."""
-    pending = None
-    for batch in batches:
-        if pending is not None:
-            batch = pd.concat([pending, batch], ignore_index=True)
-        arrays = {c: batch[c].to_numpy() for c in (key, "_b", *cols)}
-        ids, bs = arrays[key], arrays["_b"]
-        cut = np.flatnonzero((ids[1:] != ids[:-1]) | (bs[1:] != bs[:-1])) + 1
-        edges = [0, *cut.tolist(), len(batch)]
-        for lo, hi in zip(edges[:-2], edges[1:-1]):
-            yield arrays, lo, hi
-        pending = batch.iloc[edges[-2]:]
-    if pending is not None and len(pending):
-        arrays = {c: pending[c].to_numpy() for c in (key, "_b", *cols)}
-        yield arrays, 0, len(pending)
+            cols: Sequence[str]) -> Iterator[tuple[dict[str, np.ndarray], list[tuple[int, int]]]]:
+    """Whole (key, bucket) groups of sorted batches: column arrays and the row range of each group in them."""
+    for rows, edges in whole_groups(batches, [key, "_b"]):
+        yield {c: rows[c].to_numpy() for c in (key, "_b", *cols)}, list(zip(edges, edges[1:]))
 
 
 def _summarise(delay: int, key: str):
+    def summary(arrays: dict[str, np.ndarray], lo: int, hi: int) -> tuple:
+        c = arrays["_c"][lo:hi].astype(np.int64)
+        tmp = arrays["tmp"][lo:hi].astype(float)
+        falls = np.flatnonzero(tmp[1:] < tmp[:-1]) + 1
+        b0 = int(falls[0]) if len(falls) else len(c)
+        # Timer left at the end of the prefix [0, b0) when a timer fires at row j.
+        nxt = np.searchsorted(c[:b0], c[:b0] + delay, side="left").tolist()
+        clocks = c.tolist()
+        due_from = [0] * b0
+        for j in range(b0 - 1, -1, -1):
+            k = nxt[j]
+            due_from[j] = due_from[k] if k < b0 else clocks[j] + delay
+        n_cand = min(int(np.searchsorted(c[:b0], c[0] + delay, side="left")) + 1, b0)
+        end_due = None
+        if b0 < len(c):
+            values = tmp.tolist()
+            due = clocks[b0] + delay
+            for i in range(b0 + 1, len(clocks)):
+                if due <= clocks[i] or values[i] < values[i - 1]:
+                    due = clocks[i] + delay
+            end_due = due
+        return (arrays[key][lo], int(arrays["_b"][lo]), clocks[0], float(tmp[0]),
+                float(tmp[-1]), b0 < len(c), end_due, clocks[:n_cand], due_from[:n_cand])
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out = []
-        for arrays, lo, hi in _groups(batches, key, ("_c", "tmp")):
-            c = arrays["_c"][lo:hi].astype(np.int64)
-            tmp = arrays["tmp"][lo:hi].astype(float)
-            falls = np.flatnonzero(tmp[1:] < tmp[:-1]) + 1
-            b0 = int(falls[0]) if len(falls) else len(c)
-            # Timer left at the end of the prefix [0, b0) when a timer fires at row j.
-            nxt = np.searchsorted(c[:b0], c[:b0] + delay, side="left").tolist()
-            clocks = c.tolist()
-            due_from = [0] * b0
-            for j in range(b0 - 1, -1, -1):
-                k = nxt[j]
-                due_from[j] = due_from[k] if k < b0 else clocks[j] + delay
-            n_cand = min(int(np.searchsorted(c[:b0], c[0] + delay, side="left")) + 1, b0)
-            end_due = None
-            if b0 < len(c):
-                values = tmp.tolist()
-                due = clocks[b0] + delay
-                for i in range(b0 + 1, len(clocks)):
-                    if due <= clocks[i] or values[i] < values[i - 1]:
-                        due = clocks[i] + delay
-                end_due = due
-            out.append((arrays[key][lo], int(arrays["_b"][lo]), clocks[0], float(tmp[0]),
-                        float(tmp[-1]), b0 < len(c), end_due,
-                        clocks[:n_cand], due_from[:n_cand]))
-        if not out:
-            return
         cols = ["id", "_b", "first_c", "first_tmp", "last_tmp", "later_start", "end_due",
                 "cand_c", "cand_due"]
-        frame = pd.DataFrame(out, columns=cols)
-        frame["end_due"] = frame["end_due"].astype("Int64")
-        yield frame
+        for arrays, groups in _groups(batches, key, ("_c", "tmp")):
+            frame = pd.DataFrame([summary(arrays, lo, hi) for lo, hi in groups], columns=cols)
+            frame["end_due"] = frame["end_due"].astype("Int64")
+            yield frame
     return run
 
 
+def _entries(rows: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=["id", "_b", "d_in", "prev_tmp", "is_last"])
+    return frame.astype({"d_in": "Int64", "prev_tmp": "Float64"})
+
+
 def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per key, the timer and previous value entering each bucket (input sorted by key, bucket)."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    s = pd.concat(frames, ignore_index=True)
-    ids, buckets = s["id"].tolist(), s["_b"].tolist()
-    d_in, prev_tmp, is_last = [], [], []
-    due, last = None, None
-    for i, k in enumerate(ids):
-        if i and k != ids[i - 1]:
-            is_last[-1] = True
-            due, last = None, None
-        d_in.append(due)
-        prev_tmp.append(last)
-        is_last.append(False)
-        fresh = due is None or s["first_tmp"].iat[i] < last
-        if s["later_start"].iat[i]:
-            due = int(s["end_due"].iat[i])
-        else:
-            cand_c, cand_due = s["cand_c"].iat[i], s["cand_due"].iat[i]
-            j = 0 if fresh else int(np.searchsorted(cand_c, due, side="left"))
-            due = int(cand_due[j]) if j < len(cand_c) else due
-        last = float(s["last_tmp"].iat[i])
-    is_last[-1] = True
-    yield pd.DataFrame({"id": ids, "_b": buckets, "d_in": pd.array(d_in, dtype="Int64"),
-                        "prev_tmp": pd.array(prev_tmp, dtype="Float64"), "is_last": is_last})
+    """Per key, the timer and previous value entering each bucket (input sorted by key, bucket).
+
+    Whether a bucket is its key's last one shows with the next row, so one entry waits for the next batch.
+    """
+    waiting, due, last = None, None, None
+    for s in batches:
+        done = []
+        columns = [s[c].tolist() for c in ("id", "_b", "first_tmp", "last_tmp", "later_start", "end_due", "cand_c", "cand_due")]
+        for k, bucket, first_tmp, last_tmp, later_start, end_due, cand_c, cand_due in zip(*columns):
+            if waiting is not None:
+                done.append((*waiting, k != waiting[0]))
+                if k != waiting[0]:
+                    due, last = None, None
+            waiting = (k, bucket, due, last)
+            fresh = due is None or first_tmp < last
+            if later_start:
+                due = int(end_due)
+            else:
+                j = 0 if fresh else int(np.searchsorted(cand_c, due, side="left"))
+                due = int(cand_due[j]) if j < len(cand_c) else due
+            last = float(last_tmp)
+        if done:
+            yield _entries(done)
+    if waiting is not None:
+        yield _entries([(*waiting, True)])
 
 
 def _replay(delay: int, key: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, fired = [], []
         cols = ("_c", "tmp", "d_in", "prev_tmp", "is_last")
-        for arrays, lo, hi in _groups(batches, key, cols):
-            # The first row of a group is its entry state, the others its readings.
-            d_in, prev_tmp = arrays["d_in"][lo], arrays["prev_tmp"][lo]
-            due = None if pd.isna(d_in) else int(d_in)
-            last = None if pd.isna(prev_tmp) else float(prev_tmp)
-            k = arrays[key][lo]
-            clocks = arrays["_c"][lo + 1:hi].tolist()
-            values = arrays["tmp"][lo + 1:hi].tolist()
-            for c, tmp in zip(clocks, values):
-                if due is not None and due <= c:
+        for arrays, groups in _groups(batches, key, cols):
+            ids, fired = [], []
+            for lo, hi in groups:
+                # The first row of a group is its entry state, the others its readings.
+                d_in, prev_tmp = arrays["d_in"][lo], arrays["prev_tmp"][lo]
+                due = None if pd.isna(d_in) else int(d_in)
+                last = None if pd.isna(prev_tmp) else float(prev_tmp)
+                k = arrays[key][lo]
+                clocks = arrays["_c"][lo + 1:hi].tolist()
+                values = arrays["tmp"][lo + 1:hi].tolist()
+                for c, tmp in zip(clocks, values):
+                    if due is not None and due <= c:
+                        ids.append(k)
+                        fired.append(due)
+                        due = None
+                    if due is None or (last is not None and tmp < last):
+                        due = c + delay
+                    last = tmp
+                if bool(arrays["is_last"][lo]) and due is not None:
                     ids.append(k)
                     fired.append(due)
-                    due = None
-                if due is None or (last is not None and tmp < last):
-                    due = c + delay
-                last = tmp
-            if bool(arrays["is_last"][lo]) and due is not None:
-                ids.append(k)
-                fired.append(due)
-        yield pd.DataFrame({"id": pd.Series(ids, dtype=object), "_due": pd.Series(fired, dtype="int64")})
+            yield pd.DataFrame({"id": pd.Series(ids, dtype=object), "_due": pd.Series(fired, dtype="int64")})
     return run
 
 
