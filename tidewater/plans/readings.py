@@ -15,6 +15,7 @@ from tidewater.functions.strings import valid_double
 from tidewater.operators import alerts, lateness, quality, routing, running, series, settings, windows
 from tidewater.operators.resources import (SensorCatalog, fahrenheit_with_id_check,
                                            map_with_resource)
+from tidewater.session import bound_tasks
 from tidewater.sinks import topics
 from tidewater.sinks.documents import index_content
 from tidewater.sinks.relational import latest_per_key, merge_into
@@ -308,6 +309,7 @@ def minute_series(spark: SparkSession, base_dir: str, step: int = 60, longest_fi
 
 def silence_report(spark: SparkSession, base_dir: str, timeout: int = 5) -> DataFrame:
     """Stretches without a reading per sensor, also those that last to the end."""
+    bound_tasks(spark)
     return series.silences(event_time_readings(load(spark, base_dir, "readings")), timeout)
 
 

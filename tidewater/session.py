@@ -25,6 +25,18 @@ DEFAULT_CONF = {
 }
 
 
+# Spark merges small shuffle partitions up to this size.  Its default of 64 MB, compressed, makes tasks that
+# sort or group sensor readings hold several million rows.
+TASK_INPUT = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "12m")
+
+
+def bound_tasks(spark: SparkSession) -> None:
+    """Let a task take a bounded share of a shuffle, unless the session has a size of its own."""
+    setting, size = TASK_INPUT
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, size)
+
+
 def build_session(master: str | None = None, app_name: str = "tidewater",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the library's defaults."""

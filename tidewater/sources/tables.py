@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import bound_tasks
+
 # Delivery ids of the at-least-once tables.
 DELIVERY_ID = {"readings": "seq", "sensor_feed": "msg_id", "text_lines": "line_id", "sensor_settings": "change_id"}
 
@@ -27,12 +29,17 @@ def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def once_per_delivery(df: DataFrame, id_col: str) -> DataFrame:
-    """Keep one copy of each delivery; repeated deliveries are identical rows."""
-    return df.dropDuplicates([id_col])
+    """Keep one copy of each delivery; repeated deliveries are identical rows.
+
+    Few rows are repeats, so they go to their tasks as they are: looking for repeats before the shuffle as
+    well would sort each part of the table for nothing.
+    """
+    return df.repartition(id_col).dropDuplicates([id_col])
 
 
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings, one row per distinct ``seq``: seq, id, ts, tmp, arrived_at."""
+    bound_tasks(spark)
     return once_per_delivery(load(spark, base_dir, "readings"), "seq")
 
 
