@@ -129,3 +129,11 @@ def test_window_sums_remember_a_position_instead_of_every_reading(spark, reading
     want = windows.event_windows(event_time_readings(readings), 60, aggs=[F.count("*").alias("ct"), F.round(F.sum(valid), 6)])
     assert rows_of(got) == rows_of(want)
     assert not list(pathlib.Path(scratch).rglob("state/*/*"))
+
+
+def test_latest_numbers_are_found_without_sorting(spark, scratch):
+    for batch, rows in enumerate([[("a", 1, 2.0), ("b", 1, 2.0)], [("a", 2, None)]]):
+        upserts.batch_writer(f"{scratch}/log")(spark.createDataFrame(rows, "k string, n long, x double"), batch)
+    found = upserts.current(spark, f"{scratch}/log", ["k"])
+    assert found.columns == ["k", "n", "x"] and {tuple(r) for r in found.collect()} == {("a", 2, None), ("b", 1, 2.0)}
+    assert "SortAggregate" not in found._jdf.queryExecution().sparkPlan().toString()

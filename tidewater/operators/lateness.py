@@ -55,10 +55,14 @@ def accepted_counts(pairs: DataFrame, lateness: int = 0, key: str = "id") -> Dat
     return kept.groupBy(key, "window_start", "window_end").agg(F.count(F.lit(1)).alias("ct"))
 
 
-def rejected_rows(pairs: DataFrame, lateness: int = 0) -> DataFrame:
-    """Rows none of whose windows accepted them: seq, id, ts, tmp."""
-    accepted = F.max((~too_late(lateness=lateness)).cast("int")).alias("_accepted")
-    return pairs.groupBy("seq", "id", "ts", "tmp").agg(accepted).where(F.col("_accepted") == 0).drop("_accepted")
+def rejected_rows(marked: DataFrame, size: int, slide: int | None = None, lateness: int = 0) -> DataFrame:
+    """Rows none of whose windows accepted them: seq, id, ts, tmp.
+
+    Of a row's windows the last one closes last, so it decides.
+    """
+    end = F.col("ts") - F.pmod(F.col("ts"), F.lit(slide or size)) + F.lit(size)
+    last = marked.withColumn("window_end", end).where(F.col("window_end") > F.col("ts"))
+    return last.where(too_late(lateness=lateness)).select("seq", "id", "ts", "tmp")
 
 
 def window_counts_with_watermark(df: DataFrame, size: int, delay: int, lateness: int = 0,
@@ -78,10 +82,7 @@ def late_rows(df: DataFrame, size: int, delay: int, lateness: int = 0,
 
     Output: seq, id, ts, tmp.
     """
-    pairs = assign_windows(with_watermark(df, delay, bucket_width=bucket_width), size, slide)
-    if slide is None or slide == size:
-        return pairs.where(too_late(lateness=lateness)).select("seq", "id", "ts", "tmp")
-    return rejected_rows(pairs, lateness)
+    return rejected_rows(with_watermark(df, delay, bucket_width=bucket_width), size, slide, lateness)
 
 
 def _first_to_reach(marks: DataFrame, ends: DataFrame, span: int = 3600) -> DataFrame:

@@ -144,20 +144,24 @@ def late_windows(readings: DataFrame, work: str, size: int, slide: int | None =
     """Counts per sensor and event-time window as upserts to ``windows``, and readings that no window took to ``late``.
 
     The watermark follows every single reading: the largest event time before it, of all sensors, minus ``delay``.
-    That time is carried from batch to batch.
+    That time is carried from batch to batch.  A batch adds to the windows that it may still find open; no other counts are read.
     """
     windows = window_state(readings.sparkSession, work)
     largest = KeyedState(readings.sparkSession, f"{work}/largest", ["job"], "job string, seq long, ts long")
 
     def step(new: DataFrame, batch_id: int) -> None:
         rows = event_time_readings(new).select("seq", "id", "ts", "tmp")
-        carried = largest.before(batch_id).select("seq", F.lit(None).cast("string").alias("id"), "ts", F.lit(None).cast("double").alias("tmp"))
+        before = largest.before(batch_id)
+        seen = next((row["ts"] for row in before.collect()), None)
+        carried = before.select("seq", F.lit(None).cast("string").alias("id"), "ts", F.lit(None).cast("double").alias("tmp"))
         marked = lateness.with_watermark(rows.unionByName(carried), delay).where(F.col("id").isNotNull()).persist()
         try:
-            pairs = lateness.assign_windows(marked, size, slide)
-            upserts.batch_writer(f"{work}/late")(lateness.rejected_rows(pairs, allowed), batch_id)
-            counts = lateness.accepted_counts(pairs, allowed)
-            windows.write(counted_up(counts, windows.of(counts, batch_id), windows.keys), batch_id)
+            upserts.batch_writer(f"{work}/late")(lateness.rejected_rows(marked, size, slide, allowed), batch_id)
+            added = lateness.accepted_counts(lateness.assign_windows(marked, size, slide), allowed).withColumn("changed", F.lit(True))
+            still_open = F.lit(True) if seen is None else F.col("window_end") > seen - delay - allowed
+            known = windows.before(batch_id).where(still_open).withColumn("changed", F.lit(False))
+            merged = added.unionByName(known).groupBy(*windows.keys).agg(F.sum("ct").alias("ct"), F.bool_or("changed").alias("changed"))
+            windows.write(merged.where("changed").drop("changed"), batch_id)
             latest = rows.unionByName(carried).agg(F.max("seq").alias("seq"), F.max("ts").alias("ts")).where("seq is not null")
             largest.write(latest.select(F.lit("all").alias("job"), "seq", "ts"), batch_id)
         finally:

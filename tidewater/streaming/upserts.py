@@ -30,9 +30,9 @@ def current(spark: SparkSession, path: str, keys: Sequence[str], batches: Iterab
     paths = [f"{path}/{VERSION}=*"] if batches is None else [f"{path}/{VERSION}={number}" for number in batches]
     log = spark.read.option("basePath", path).parquet(*paths)
     values = [c for c in log.columns if c not in (*keys, VERSION)]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(v) for v in values]), F.col(VERSION)).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
+    # Column by column, as Spark aggregates numbers and times by hashing but has to sort for structs.
+    latest = log.groupBy(*keys).agg(F.max(VERSION), *[F.max_by(v, VERSION).alias(v) for v in values])
+    return latest.select(*keys, *values)
 
 
 def compact(spark: SparkSession, path: str, keys: Sequence[str], out: str) -> DataFrame:
