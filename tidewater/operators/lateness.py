@@ -20,12 +20,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.ordered import DEFAULT_BUCKET_WIDTH, global_running_max
+from tidewater.operators.ordered import GLOBAL_BUCKET_WIDTH, global_running_max
 from tidewater.session import work_root
 
 
 def with_watermark(df: DataFrame, delay: int, order: str = "seq", ts: str = "ts",
-                   bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                   bucket_width: int = GLOBAL_BUCKET_WIDTH) -> DataFrame:
     """Add ``wm_before`` and ``wm_after``: the watermark before and after each row."""
     out = global_running_max(df, order, ts, "_max_before", include_current=False,
                              bucket_width=bucket_width)
@@ -67,7 +67,7 @@ def rejected_rows(marked: DataFrame, size: int, slide: int | None = None, latene
 
 def window_counts_with_watermark(df: DataFrame, size: int, delay: int, lateness: int = 0,
                                  slide: int | None = None, key: str = "id",
-                                 bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                                 bucket_width: int = GLOBAL_BUCKET_WIDTH) -> DataFrame:
     """Final counts per key and window of the pairs that were not too late.
 
     Every window fires at the end of input, so a window's last result is its
@@ -77,7 +77,7 @@ def window_counts_with_watermark(df: DataFrame, size: int, delay: int, lateness:
 
 
 def late_rows(df: DataFrame, size: int, delay: int, lateness: int = 0,
-              slide: int | None = None, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+              slide: int | None = None, bucket_width: int = GLOBAL_BUCKET_WIDTH) -> DataFrame:
     """Side output: rows none of whose windows accepted them.
 
     Output: seq, id, ts, tmp.
@@ -101,7 +101,7 @@ def _first_to_reach(marks: DataFrame, ends: DataFrame, span: int = 3600) -> Data
 
 
 def firing_trace(df: DataFrame, size: int, delay: int, lateness: int, key: str = "id",
-                 bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                 bucket_width: int = GLOBAL_BUCKET_WIDTH) -> DataFrame:
     """Every firing of tumbling event-time windows with allowed lateness.
 
     A window first fires after the first row (of any key) that lifts the

@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 # of any single key.
 DEFAULT_BUCKET_WIDTH = 1 << 22
 
+# Ranges without a key take the rows of all keys, as many as there are positions at most, so they are narrower.
+GLOBAL_BUCKET_WIDTH = 1 << 18
+
 _BUCKET = "_bucket"
 
 _COMBINE = {
@@ -136,7 +139,7 @@ def previous_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def global_running_max(df: DataFrame, order: str, value: str | Column, name: str,
                        include_current: bool,
-                       bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                       bucket_width: int = GLOBAL_BUCKET_WIDTH) -> DataFrame:
     """Add ``name``: the largest ``value`` over all rows before (or up to) each row.
 
     ``order`` must be unique.  The rows are split into ranges of ``order``;
