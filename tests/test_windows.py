@@ -1,6 +1,10 @@
 """Window operators over rows of their own."""
 
+import random
+
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from tidewater.operators import windows
 from tidewater.operators.groups import whole_groups
@@ -25,3 +29,26 @@ def test_user_function_sees_each_window_whole_and_many_windows_share_a_call_of_t
     assert len(got) == 15_002 and got["ct"].sum() == 40_000
     assert got.loc[got["word"] == "often", "ct"].tolist() == [12_500, 12_500]
     assert ((got["window_end"] - got["window_start"]).dt.total_seconds() == 5).all()
+
+
+@pytest.mark.parametrize("gap", [0, 1, 5])
+def test_sessions_read_their_rows_once(spark, gap):
+    rng, read = random.Random(5), spark.sparkContext.accumulator(0)
+    times = {key: sorted(rng.choice([-9, 100, 8000]) + rng.randrange(60) for _ in range(30)) for key in ("a", "b")}
+
+    @F.udf("long")
+    def noted(ts):
+        read.add(1)
+        return ts
+
+    rows = spark.createDataFrame([(key, ts) for key, held in times.items() for ts in held], "id string, ts long").select("id", noted("ts").alias("ts"))
+    want = []
+    for key, held in times.items():
+        first = 0
+        for k in range(1, len(held) + 1):
+            if k == len(held) or held[k] - held[k - 1] > gap:
+                want.append((key, held[first], held[k - 1] + gap, k - first))
+                first = k
+    found = windows.event_sessions(rows, gap)
+    assert sorted(tuple(r) for r in found.collect()) == sorted(want)
+    assert read.value == 60 and "Union" not in found._jdf.queryExecution().sparkPlan().toString()

@@ -83,65 +83,35 @@ def processing_windows(df: DataFrame, size: int, slide: int | None = None, offse
                           *[c for c in grouped.columns if c not in (*keys, "_w")])
 
 
-def sessions(df: DataFrame, key: str, time: str, gap: int, bucket: int,
-             weight: str | None = None) -> DataFrame:
+def sessions(df: DataFrame, key: str, time: str, gap: int) -> DataFrame:
     """Sessions per key: rows at most ``gap`` apart in ``time`` share a session.
 
-    ``time`` is numeric.  Output: key, start (first time), last (last time),
-    ct (rows, or the sum of ``weight``).
+    ``time`` is a whole number.  Output: key, start (first time), last (last time), ct (rows).
 
-    The rows are cut into time buckets of width ``bucket`` so one key's
-    history spreads over many tasks.  Sessions are found inside each
-    (key, bucket); only the first and last session of a bucket can continue
-    into a neighbouring bucket, so those few are merged in a second pass
-    over at most two rows per bucket.
+    Rows that lie in the same stretch of ``gap`` share a session whatever lies between them, so they are
+    counted first.  A key then has one row for each stretch, however many rows it has in it.
     """
-    w = F.col(weight) if weight else F.lit(1).cast("bigint")
-    staged = (df.select(key, F.col(time).alias("_t"), w.alias("_w"))
-              .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket)).cast("bigint")))
-    inside = Window.partitionBy(key, "_b").orderBy("_t")
-    staged = staged.withColumn(
-        "_new", F.coalesce(F.col("_t") - F.lag("_t").over(inside) > gap, F.lit(True)).cast("int"))
-    staged = staged.withColumn(
-        "_sid", F.sum("_new").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-    local = staged.groupBy(key, "_b", "_sid").agg(
-        F.min("_t").alias("start"), F.max("_t").alias("last"), F.sum("_w").alias("ct"))
-
-    per_bucket = Window.partitionBy(key, "_b")
-    local = (local.withColumn("_first", F.col("_sid") == 1)
-             .withColumn("_last", F.col("_sid") == F.max("_sid").over(per_bucket)))
-    interior = local.where(~F.col("_first") & ~F.col("_last")).select(key, "start", "last", "ct")
-    edges = local.where(F.col("_first") | F.col("_last"))
+    stretch = F.floor(F.col(time) / F.lit(max(gap, 1))).alias("_stretch")
+    parts = df.groupBy(key, stretch).agg(F.min(time).alias("start"), F.max(time).alias("last"), F.count(F.lit(1)).alias("ct"))
     along = Window.partitionBy(key).orderBy("start")
-    edges = edges.withColumn(
-        "_new", F.coalesce(F.col("start") - F.lag("last").over(along) > gap, F.lit(True)).cast("int"))
-    edges = edges.withColumn(
-        "_island", F.sum("_new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = edges.groupBy(key, "_island").agg(
-        F.min("start").alias("start"), F.max("last").alias("last"), F.sum("ct").alias("ct"))
-    return interior.unionByName(merged.drop("_island"))
+    begins = F.coalesce(F.col("start") - F.lag("last").over(along) > gap, F.lit(True)).cast("int")
+    numbered = parts.withColumn("_new", begins).withColumn(
+        "_session", F.sum("_new").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(key, "_session").agg(
+        F.min("start").alias("start"), F.max("last").alias("last"), F.sum("ct").alias("ct")).drop("_session")
 
 
-def event_sessions(df: DataFrame, gap: int = 5, key: str = "id", bucket: int = 3600) -> DataFrame:
-    """Event-time sessions per key; ``session_end`` is the last ts plus ``gap``.
-
-    Rows are first counted per (key, ts), which bounds a hot key by its
-    number of distinct seconds.
-    """
-    per_second = df.groupBy(key, "ts").agg(F.count(F.lit(1)).alias("_n"))
-    out = sessions(per_second, key, "ts", gap, bucket, weight="_n")
-    return out.select(key, F.col("start").alias("session_start"),
-                      (F.col("last") + gap).alias("session_end"), F.col("ct").cast("bigint").alias("ct"))
+def event_sessions(df: DataFrame, gap: int = 5, key: str = "id") -> DataFrame:
+    """Event-time sessions per key; ``session_end`` is the last ts plus ``gap``."""
+    return sessions(df, key, "ts", gap).select(
+        key, F.col("start").alias("session_start"), (F.col("last") + gap).alias("session_end"), "ct")
 
 
-def processing_sessions(df: DataFrame, gap: int = 5, key: str = "id", clock: str = "arrived_at",
-                        bucket: int = 3600) -> DataFrame:
+def processing_sessions(df: DataFrame, gap: int = 5, key: str = "id", clock: str = "arrived_at") -> DataFrame:
     """Processing-time sessions per key over the recorded clock (microsecond precision)."""
-    micros = F.unix_micros(F.col(clock))
-    out = sessions(df.withColumn("_us", micros), key, "_us", gap * 1_000_000, bucket * 1_000_000)
+    out = sessions(df.select(key, F.unix_micros(F.col(clock)).alias("_us")), key, "_us", gap * 1_000_000)
     return out.select(key, F.timestamp_micros("start").alias("session_start"),
-                      F.timestamp_micros(F.col("last") + gap * 1_000_000).alias("session_end"),
-                      F.col("ct").cast("bigint").alias("ct"))
+                      F.timestamp_micros(F.col("last") + gap * 1_000_000).alias("session_end"), "ct")
 
 
 def apply_per_window(df: DataFrame, fn: Callable[[str, pd.Timestamp, pd.Timestamp, dict[str, np.ndarray]], int],
