@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rows import ODD_TEXTS, documents, no_documents, prose
 from tokenizers import Tokenizer
 
-from tidewater.llm import bpe, packing, token_store
+from tidewater.llm import bpe, packing, queries, token_store
 
 TEXTS = ODD_TEXTS + [prose(k) for k in range(20)] + [
     prose(3), "a\n b \n\n c ", " lead", "tail ", "x<|endoftext|>y", "wherethroughunder" * 200, "it's we'll 12,5   z", prose(9, 400)]
@@ -37,6 +37,15 @@ def test_transducer_equals_tiktoken_and_decodes(spark, folder):
         assert r.back == (r.text or "")
 
 
+def test_one_worker_encodes_and_decodes(spark, folder, scratch):
+    ranks = bpe.read_ranks(f"{folder}/byte_bpe_50k.tiktoken")
+    docs = documents(spark, TEXTS).select("text", bpe.encode(F.col("text"), ranks).alias("ids"), bpe.encode_and_decode(F.col("text"), ranks, 7).alias("coded"))
+    assert all(r.coded.ids == r.ids and r.coded.text == (r.text or "") for r in docs.collect())
+    spark.createDataFrame([(1, "a text")], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    plan = queries.encoded_and_decoded(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_token_store_round_trip(spark, folder, ids, scratch):
     docs = documents(spark, TEXTS)
     token_store.write_tokens(docs, f"{scratch}/tokens", f"{folder}/byte_bpe_50k.json")

@@ -30,6 +30,8 @@ LOOKAHEAD = 1024
 MAX_TRANSITIONS = 250_000
 # A transition is one number: the state that it leads to, then the token that ends there.
 TOKEN_BITS = 20
+# Ids decoded at once.
+DECODED_IDS = 4096
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -172,33 +174,53 @@ def decode_stream(ids: Iterable[np.ndarray], tokens: list[bytes]) -> Iterator[st
         yield rest
 
 
+def _encoded(texts: pa.Array, ranks: dict[bytes, int]) -> Iterator[memoryview]:
+    """Ids of each text as little-endian unsigned 32-bit integers."""
+    for ids, bounds in text_encoder(ranks).batches(texts):
+        data = memoryview(ids.astype("<u4").tobytes())
+        yield from (data[4 * a:4 * b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()))
+
+
+def _decoded(rows: Iterable[bytes | memoryview], ranks: dict[bytes, int], chunk: int) -> Iterator[str]:
+    """Text of each row of ids."""
+    tokens = worker_value(f"tokens_{len(ranks)}", lambda: _by_rank(ranks))
+    for row in rows:
+        row = np.frombuffer(row, "<u4")
+        yield "".join(decode_stream((row[k:k + chunk] for k in range(0, len(row), chunk)), tokens))
+
+
 def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
     @F.arrow_udf("binary")
     def to_ids(texts: pa.Array) -> pa.Array:
-        rows = []
-        for ids, bounds in text_encoder(ranks).batches(texts):
-            data = memoryview(ids.astype("<u4").tobytes())
-            rows += [data[4 * a:4 * b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-        return pa.array(rows, pa.binary())
+        return pa.array(list(_encoded(texts, ranks)), pa.binary())
 
     return to_ids(F.coalesce(text, F.lit("")))
 
 
-def decode(ids: Column, ranks: dict[bytes, int], chunk: int = 4096) -> Column:
+def decode(ids: Column, ranks: dict[bytes, int], chunk: int = DECODED_IDS) -> Column:
     """Text of ids as written by ``encode``, decoded in chunks; null becomes an empty text."""
     @F.arrow_udf("string")
     def to_text(rows: pa.Array) -> pa.Array:
-        tokens = worker_value(f"tokens_{len(ranks)}", lambda: _by_rank(ranks))
-        out = []
-        for row in rows:
-            row = np.frombuffer(row.as_py() or b"", "<u4")
-            out.append("".join(decode_stream((row[k:k + chunk] for k in range(0, len(row), chunk)), tokens)))
-        return pa.array(out, pa.string())
+        return pa.array(list(_decoded((row.as_py() or b"" for row in rows), ranks, chunk)), pa.string())
 
     return to_text(F.coalesce(ids, F.lit(b"")))
 
 
+def encode_and_decode(text: Column, ranks: dict[bytes, int], chunk: int = DECODED_IDS) -> Column:
+    """What ``encode`` and then ``decode`` give, as a struct of ids and text.
+
+    Both run in one Python worker, where two columns would take a worker each with tables of its own.
+    """
+    @F.arrow_udf("struct<ids:binary,text:string>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = pa.array(list(_encoded(texts, ranks)), pa.binary())
+        back = pa.array(list(_decoded((row.as_buffer() for row in ids), ranks, chunk)), pa.string())
+        return pa.StructArray.from_arrays([ids, back], ["ids", "text"])
+
+    return there_and_back(F.coalesce(text, F.lit("")))
+
+
 def _by_rank(ranks: dict[bytes, int]) -> list[bytes]:
     tokens = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():

@@ -67,9 +67,9 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def encoded_and_decoded(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number and digest of every document's ids, and the digest of the text decoded from them."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    docs = load(spark, base_dir, "documents").select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
-    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(F.encode(bpe.decode(F.col("ids"), ranks), "UTF-8"), 256).alias("decoded_sha256"))
+    docs = load(spark, base_dir, "documents").select("doc_id", bpe.encode_and_decode(F.col("text"), ranks).alias("coded"))
+    return docs.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"), F.sha2("coded.ids", 256).alias("ids_sha256"),
+                       F.sha2(F.encode("coded.text", "UTF-8"), 256).alias("decoded_sha256"))
 
 
 def without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
