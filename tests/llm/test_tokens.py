@@ -1,4 +1,5 @@
 import os
+import re
 import zlib
 
 import numpy as np
@@ -46,6 +47,17 @@ def test_one_worker_encodes_and_decodes(spark, folder, scratch):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_blocks_stay_where_they_are_read(spark, folder, scratch):
+    token_store.write_tokens(documents(spark, TEXTS), f"{scratch}/tokens", f"{folder}/byte_bpe_50k.json")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = token_store.read_tokens(spark, f"{scratch}/tokens")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"\w+Join", plan)[0] == "BroadcastHashJoin"
+
+
 def test_token_store_round_trip(spark, folder, ids, scratch):
     docs = documents(spark, TEXTS)
     token_store.write_tokens(docs, f"{scratch}/tokens", f"{folder}/byte_bpe_50k.json")

@@ -166,4 +166,5 @@ def read_tokens(spark: SparkSession, folder: str, wanted: list[int] | None = Non
         blocks = blocks.where(F.arrays_overlap("ids", F.array(*map(F.lit, wanted)).cast("array<long>")))
     else:
         blocks = blocks.drop("rule_lengths")
-    return blocks.join(starts, ["shard", "block"]).drop("shard", "block", "n_tokens").mapInArrow(decode, "id long, start long, tokens binary")
+    # A start is a few bytes and a block about a megabyte, so the starts go to the blocks.
+    return blocks.join(F.broadcast(starts), ["shard", "block"]).drop("shard", "block", "n_tokens").mapInArrow(decode, "id long, start long, tokens binary")
