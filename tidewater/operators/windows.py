@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from tidewater.functions.strings import valid_double
 from tidewater.operators.groups import whole_groups
 
+# Stretches of a session's gap that one range of a key spans; a task sorts at most so many rows of it together.
+RANGE_STRETCHES = 1 << 14
+
 
 def _seconds(n: int) -> str:
     return f"{n} seconds"
@@ -83,21 +86,32 @@ def processing_windows(df: DataFrame, size: int, slide: int | None = None, offse
                           *[c for c in grouped.columns if c not in (*keys, "_w")])
 
 
-def sessions(df: DataFrame, key: str, time: str, gap: int) -> DataFrame:
+def sessions(df: DataFrame, key: str, time: str, gap: int, range_stretches: int = RANGE_STRETCHES) -> DataFrame:
     """Sessions per key: rows at most ``gap`` apart in ``time`` share a session.
 
     ``time`` is a whole number.  Output: key, start (first time), last (last time), ct (rows).
 
     Rows that lie in the same stretch of ``gap`` share a session whatever lies between them, so they are
-    counted first.  A key then has one row for each stretch, however many rows it has in it.
+    counted first.  A key then has one row for each stretch, however many rows it has in it.  Sessions are
+    made within ranges of ``range_stretches`` stretches.  Only the first and the last one of a range
+    can go on in another, so a busy key is never sorted as a whole.
     """
     stretch = F.floor(F.col(time) / F.lit(max(gap, 1))).alias("_stretch")
     parts = df.groupBy(key, stretch).agg(F.min(time).alias("start"), F.max(time).alias("last"), F.count(F.lit(1)).alias("ct"))
-    along = Window.partitionBy(key).orderBy("start")
+    in_range = _joined_up(parts.withColumn("_range", F.floor(F.col("_stretch") / F.lit(range_stretches))), [key, "_range"], gap)
+    along = Window.partitionBy(key, "_range").orderBy("start")
+    inner = F.lag("start").over(along).isNotNull() & F.lead("start").over(along).isNotNull()
+    return _joined_up(in_range.withColumn("_inner", inner).withColumn("_range", F.when(F.col("_inner"), F.col("_range"))),
+                      [key, "_range"], gap).drop("_range")
+
+
+def _joined_up(parts: DataFrame, within: list[str], gap: int) -> DataFrame:
+    """Join parts of sessions (start, last, ct) that are at most ``gap`` apart and agree in ``within``."""
+    along = Window.partitionBy(*within).orderBy("start")
     begins = F.coalesce(F.col("start") - F.lag("last").over(along) > gap, F.lit(True)).cast("int")
     numbered = parts.withColumn("_new", begins).withColumn(
         "_session", F.sum("_new").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return numbered.groupBy(key, "_session").agg(
+    return numbered.groupBy(*within, "_session").agg(
         F.min("start").alias("start"), F.max("last").alias("last"), F.sum("ct").alias("ct")).drop("_session")
 
 
