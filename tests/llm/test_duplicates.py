@@ -3,6 +3,7 @@ import re
 
 from rows import ODD_TEXTS, documents, no_documents, prose
 
+from tidewater.llm import near_duplicates as module
 from tidewater.llm.near_duplicates import near_duplicates
 from tidewater.llm.passages import remove_repeated_passages
 
@@ -54,6 +55,28 @@ def test_copies_that_resemble_only_their_original_are_one_class(spark):
     assert {r.class_id for r in near_duplicates(docs).collect()} == {0}
 
 
+def test_texts_with_too_little_in_common_are_not_compared(spark, monkeypatch):
+    rng = random.Random(4)
+    original = [f"word{rng.randrange(10 ** 6)}" for _ in range(400)]
+    texts = []
+    for k in range(150):
+        copy = list(original)
+        for n, place in enumerate(rng.sample(range(5, 395, 6), 18)):
+            copy[place] = f"copy{k}x{n}"
+        texts.append(" ".join(copy))
+    compared, store = [], module.stored
+
+    def counted(df, name):
+        out = store(df, name)
+        compared.append(out.count() if name == "compared" else 0)
+        return out
+
+    monkeypatch.setattr(module, "stored", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.class_id == r.doc_id for r in near_duplicates(docs).collect())
+    assert 0 < sum(compared) < 5 * len(texts)
+
+
 def test_repeated_passage_goes_and_first_stays(spark):
     passage, short = prose(100, 10), prose(101, 2)
     hosts = [prose(k) for k in range(4)]

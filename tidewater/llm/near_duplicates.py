@@ -139,6 +139,12 @@ def _shingle_set(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
+def _hashes(sets: pa.Array) -> pa.Array:
+    """The numbers in each of ``sets``."""
+    data, bounds = utf8(sets)
+    return pa.ListArray.from_arrays((bounds // 8).astype(np.int32), data.view(np.int64))
+
+
 def _jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     """Jaccard similarity of each pair of shingle sets."""
     out = np.zeros(len(left))
@@ -173,14 +179,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = waiting.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     alike = F.arrow_udf(_jaccard, "double")
     # In each pass some nodes of a bucket, its heads, meet all others there and then leave it.  A pair is
-    # passed over only if links already join both, so a bucket is done once all who are left belong together.
-    waiting = waiting.withColumns({"part": F.col("node"), "n_links": F.lit(0).cast("long")})
+    # passed over only if links already join both, or if they cannot have enough shingles in common, so a bucket
+    # is done once all who are left belong together.
+    waiting = waiting.withColumns({"part": F.col("node"), "n_links": F.lit(0).cast("long"), "size": F.lit(None).cast("long"), "common": F.lit(None).cast("long")})
     tested, n_heads = None, 1
     while not waiting.isEmpty():
         heads = stored(_heads(waiting, n_heads), "heads")
         side = lambda node, part: F.struct(F.col(node).alias("node"), F.col(part).alias("part"))
-        met = (waiting.join(heads.withColumnsRenamed({"node": "head", "part": "head_part"}), "bucket")
-               .where("part != head_part")
+        most = F.least("common", "head_common")
+        met = (waiting.join(heads.withColumnsRenamed({name: f"head_{name}" for name in ("part", "size", "common")} | {"node": "head"}), "bucket")
+               .where((F.col("part") != F.col("head_part"))
+                      & F.coalesce(most / (F.col("size") + F.col("head_size") - most) >= similarity, F.lit(True)))
                .select(F.greatest(side("node", "part"), side("head", "head_part")).alias("a"),
                        F.least(side("node", "part"), side("head", "head_part")).alias("b"))
                .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.part").alias("part_a"), F.col("b.part").alias("part_b")))
@@ -201,7 +210,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        .select("bucket", "node", F.coalesce("component", "part").alias("part"),
                                (F.col("n_links") + F.coalesce("more", F.lit(0))).alias("n_links")))
         mixed = waiting.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-        waiting = stored(waiting.join(mixed.select("bucket"), "bucket", "left_semi"), "buckets")
+        waiting = stored(waiting.join(mixed.select("bucket"), "bucket", "left_semi").select("bucket", "node", "part", "n_links"), "buckets")
+        waiting = stored(_linkable(waiting, sets, similarity), "buckets")
         n_heads = max(MORE_HEADS, 2 * n_heads)
     component = connected(links)
     placed = sketched.join(component, "node", "left").select(
@@ -211,6 +221,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id")))
 
 
+def _linkable(waiting: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The rows of ``waiting`` whose nodes may still have links to other parts, with ``size`` and ``common``.
+
+    ``common`` counts the node's shingles that a waiting node of another part has too.  No text of another part shares
+    more of them, which rules out most pairs of a large group of texts edited in different places.
+    """
+    hashes = F.arrow_udf(_hashes, "array<bigint>")
+    nodes = waiting.select("node", "part").distinct().join(sets, "node")
+    held = stored(nodes.select("node", "part", F.explode(hashes("shingles")).alias("shingle")), "held")
+    several = held.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    sizes = held.groupBy("node").agg(F.count("*").alias("size"))
+    common = held.join(several.select("shingle"), "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("common"))
+    return waiting.join(sizes.join(common, "node").where(F.col("common") / F.col("size") >= similarity), "node")
+
+
 def _heads(waiting: DataFrame, n_heads: int) -> DataFrame:
     """Nodes that meet the rest of their bucket next: the ``n_heads`` with the fewest links, and some with the most.
 
@@ -221,7 +246,7 @@ def _heads(waiting: DataFrame, n_heads: int) -> DataFrame:
 
     def first(order: Column, n: int) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(order, mixed_up, "node"))
-        return waiting.withColumn("place", place).where(F.col("place") <= n).select("bucket", "node", "part")
+        return waiting.withColumn("place", place).where(F.col("place") <= n).select("bucket", "node", "part", "size", "common")
 
     fewest = first(F.col("n_links").asc(), n_heads)
     return fewest if n_heads == 1 else fewest.union(first(F.col("n_links").desc(), n_heads // MORE_HEADS)).distinct()
