@@ -69,6 +69,13 @@ def test_delayed_timers_fire_after_a_restart(spark, readings, scratch):
     assert rows_of(found.select("kind", "seq", "id", "at")) == rows_of(alerts.delayed_timers(readings))
 
 
+def test_timers_that_fire_at_once_stay_out_of_the_state(spark, readings, scratch):
+    replay(spark, readings, "seq", scratch, lambda s: keyed.delayed_timers(s, scratch), 1)
+    waiting = keyed.pending_delayed_timers(spark, scratch).count()
+    assert 0 < waiting < delivered(spark, scratch, "timers").count()
+    assert delivered(spark, scratch, "pending").count() == waiting
+
+
 def test_word_state(spark, lines, scratch):
     tokens = words.tokenize(lines.where("line is not null"))
     replay(spark, lines, "line_id", f"{scratch}/seen", lambda s: keyed.first_seen(s, f"{scratch}/seen"), 3)

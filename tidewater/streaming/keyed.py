@@ -89,10 +89,11 @@ def delayed_timers(readings: DataFrame, work: str, delay: int = 5) -> StreamingQ
         now = new.agg(F.max("arrived_at")).first()[0]
         made = alerts.delayed_timers(new, delay)
         upserts.batch_writer(f"{work}/rows")(made.where("kind = 'row'"), batch_id)
-        waiting = timers.before(batch_id).where("waits").select("id", "at").union(made.where("kind = 'timer'").select("id", "at")).distinct()
+        held, added = timers.before(batch_id).where("waits").select("id", "at"), made.where("kind = 'timer'").select("id", "at")
         waits = F.coalesce(F.col("at") > F.lit(now), F.lit(True)).alias("waits")
-        timers.write(waiting.select("id", "at", waits), batch_id)
-        fired = waiting.where(~waits).select(F.lit("timer").alias("kind"), F.lit(None).cast("long").alias("seq"), "id", "at")
+        # Most timers are set and fire in one batch; the state never holds those.
+        timers.write(held.union(added.where(waits)).distinct().select("id", "at", waits), batch_id)
+        fired = held.union(added).where(~waits).distinct().select(F.lit("timer").alias("kind"), F.lit(None).cast("long").alias("seq"), "id", "at")
         upserts.batch_writer(f"{work}/timers")(fired, batch_id)
 
     return in_order(readings, "seq", work, step, "delayed_timers")
