@@ -52,7 +52,7 @@ def _made_up_rows(n, seed):
     return rows
 
 
-@pytest.mark.parametrize("bucket_width", [1 << 22, 16, 2])
+@pytest.mark.parametrize("bucket_width", [1 << 22, 100, 16, 2])
 def test_no_drop_alerts_match_replay(spark, bucket_width):
     rows = _made_up_rows(600, seed=7)
     df = spark.createDataFrame(rows, SCHEMA)
@@ -62,6 +62,21 @@ def test_no_drop_alerts_match_replay(spark, bucket_width):
     assert got == _no_drop_replay(rows, 5_000_000)
 
 
+def test_only_busy_keys_are_cut_into_ranges(spark):
+    """A range for each key and stretch of positions would leave hardly a row to most ranges."""
+    rows = [(seq, "busy" if seq % 2 else f"quiet_{seq % 10}", 20.0, seq) for seq in range(100)]
+    found = alerts._split_busy_keys(spark.createDataFrame(rows, "seq long, id string, tmp double, _c long"), 20)
+    ranges = {(r["id"], r["_split"], r["_b"]) for r in found.collect()}
+    assert ranges == {("busy", True, b) for b in range(5)} | {(f"quiet_{k}", False, 0) for k in range(0, 10, 2)}
+
+
+def test_no_drop_alerts_of_repeated_rows_and_rows_without_a_key(spark):
+    rows = [(seq, None if key == "s1" else key, tmp, at) for seq, key, tmp, at in _made_up_rows(300, seed=3)]
+    df = spark.createDataFrame(rows + rows[::3], SCHEMA)
+    found = alerts.no_drop_alerts(df, 5, bucket_width=50).selectExpr("id", "unix_micros(fired_at) AS us").collect()
+    assert Counter((r["id"] or "", r["us"]) for r in found) == _no_drop_replay([(s, k or "", t, at) for s, k, t, at in rows], 5_000_000)
+
+
 def test_no_drop_alerts_rising_key_fires_every_delay(spark):
     # A key that never falls: the timer fires each time a row arrives at or after it.
     rows = [(i, "a", 10.0 + i, EPOCH + dt.timedelta(seconds=2 * i)) for i in range(8)]

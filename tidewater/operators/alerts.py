stream_no_drop_alert: cut only the busiest sensors into ranges

Symptom: Every reading was shuffled and handed to Python twice, once to summarise ranges of positions and once to replay them.
Evidence: On 5.05 million readings each half of the stream made about 1.06 million summaries for 2.5 million readings, so a summary stood for two or three readings. The pass that made them was the slowest stage.
Fix: Only sensors with over 10,000 readings, 1000 of them at most, are cut into ranges and summarised. All others are replayed whole in the one pass that both share, which now holds an Arrow batch at a time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2324 -> 1471 s, shuffle 8.28 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 14.26 -> 17.35 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 12366 -> 6473 s, shuffle 49.41 -> 35.93 GB, spill 0.00 -> 0.00 GB, read 86.56 -> 105.54 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2495 -> 1381 s, shuffle 7.78 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 13.99 -> 17.19 GB, longest task 46 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -52,9 +52,10 @@ def delayed_timers(df: DataFrame, delay_seconds: int = 5, key: str = "id",
 # ``clock + delay``; with one pending, a value strictly below the previous
 # one moves it there.  Pending timers fire at the end of input.
 #
-# The state machine is sequential per key, so a key's rows are cut into
-# ranges of the delivery position (buckets) and the work runs in three
-# passes over partitions sorted by (key, bucket, position):
+# The state machine is sequential per key.  Most keys have few rows, and one
+# task replays all rows of such a key.  The rows of the busiest keys are cut
+# into ranges of the delivery position (buckets), and for them the work runs in
+# three passes over partitions sorted by (key, bucket, position):
 #
 # 1. each bucket is summarised by how it maps the pending timer entering it
 #    to the one leaving it.  The clock never decreases in delivery order, so
@@ -63,7 +64,14 @@ def delayed_timers(df: DataFrame, delay_seconds: int = 5, key: str = "id",
 #    lists those rows with the timer each one leaves at the bucket's end;
 # 2. per key, a fold over its (few) bucket summaries gives the timer and the
 #    previous value entering every bucket;
-# 3. each bucket replays its rows from that entering state and emits alerts.
+# 3. each bucket replays its rows from that entering state and emits alerts,
+#    in the same pass as the keys that were left whole.
+
+# A key with at most so many rows is left whole.
+WHOLE_KEY_ROWS = 10_000
+
+# No more keys than this are cut into ranges.  Any other key has less than a thousandth of all rows.
+MOST_SPLIT_KEYS = 1000
 
 _SUMMARY = ("id string, _b long, first_c long, first_tmp double, last_tmp double, "
             "later_start boolean, end_due long, cand_c array<long>, cand_due array<long>")
@@ -145,34 +153,50 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _entries([(*waiting, True)])
 
 
-def _replay(delay: int, key: str):
+def _replay(delay: int):
+    """Alerts of sorted rows: a bucket begins with its entry state, a key that was left whole with its first reading."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cols = ("_c", "tmp", "d_in", "prev_tmp", "is_last")
-        for arrays, groups in _groups(batches, key, cols):
+        group, due, last, is_last = None, None, None, False
+        for batch in batches:
             ids, fired = [], []
-            for lo, hi in groups:
-                # The first row of a group is its entry state, the others its readings.
-                d_in, prev_tmp = arrays["d_in"][lo], arrays["prev_tmp"][lo]
-                due = None if pd.isna(d_in) else int(d_in)
-                last = None if pd.isna(prev_tmp) else float(prev_tmp)
-                k = arrays[key][lo]
-                clocks = arrays["_c"][lo + 1:hi].tolist()
-                values = arrays["tmp"][lo + 1:hi].tolist()
-                for c, tmp in zip(clocks, values):
-                    if due is not None and due <= c:
-                        ids.append(k)
+            columns = [batch[c].tolist() for c in ("id", "_b", "_kind", "_c", "tmp", "d_in", "prev_tmp", "is_last")]
+            for k, bucket, kind, c, tmp, d_in, prev_tmp, ends in zip(*columns):
+                if group != (k, bucket):
+                    if is_last and due is not None:
+                        ids.append(group[0])
                         fired.append(due)
-                        due = None
-                    if due is None or (last is not None and tmp < last):
-                        due = c + delay
-                    last = tmp
-                if bool(arrays["is_last"][lo]) and due is not None:
+                    group, due, last, is_last = (k, bucket), None, None, True
+                if kind == 0:
+                    due = None if pd.isna(d_in) else int(d_in)
+                    last = None if pd.isna(prev_tmp) else prev_tmp
+                    is_last = ends
+                    continue
+                if due is not None and due <= c:
                     ids.append(k)
                     fired.append(due)
-            yield pd.DataFrame({"id": pd.Series(ids, dtype=object), "_due": pd.Series(fired, dtype="int64")})
+                    due = None
+                if due is None or (last is not None and tmp < last):
+                    due = int(c) + delay
+                last = tmp
+            yield _fired(ids, fired)
+        if is_last and due is not None:
+            yield _fired([group[0]], [due])
     return run
 
 
+def _fired(ids: list, due: list[int]) -> pd.DataFrame:
+    return pd.DataFrame({"id": pd.Series(ids, dtype=object), "_due": pd.Series(due, dtype="int64")})
+
+
+def _split_busy_keys(rows: DataFrame, bucket_width: int) -> DataFrame:
+    """Add ``_split``, whether the rows of the key are cut into ranges, and ``_b``, the row's range."""
+    busiest = (rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.count("_c").alias("_n"))
+               .where(F.col("_n") > min(WHOLE_KEY_ROWS, bucket_width)).orderBy(F.desc("_n"), "id").limit(MOST_SPLIT_KEYS)
+               .select("id", F.lit(True).alias("_split")))
+    return (rows.join(busiest, "id", "left").withColumn("_split", F.coalesce("_split", F.lit(False)))
+            .withColumn("_b", F.when(F.col("_split"), bucket_of("seq", bucket_width)).otherwise(F.lit(0))))
+
+
 def no_drop_alerts(df: DataFrame, delay_seconds: int = 5, key: str = "id", order: str = "seq",
                    clock: str = "arrived_at",
                    bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
@@ -183,22 +207,16 @@ def no_drop_alerts(df: DataFrame, delay_seconds: int = 5, key: str = "id", order
     fired_at.
     """
     delay = delay_seconds * 1_000_000
-    kept = df.where(valid_double("tmp").isNotNull()).select(
-        F.col(key).alias("id"), bucket_of(order, bucket_width).alias("_b"),
-        F.lit(1).alias("_kind"), F.col(order).alias("seq"), "tmp",
-        F.unix_micros(F.col(clock)).alias("_c"))
-    by_bucket = kept.repartition("id", "_b").sortWithinPartitions("id", "_b", "seq")
+    kept = _split_busy_keys(df.where(valid_double("tmp").isNotNull()).select(
+        F.col(key).alias("id"), F.col(order).alias("seq"), "tmp", F.unix_micros(F.col(clock)).alias("_c")), bucket_width)
+    by_bucket = kept.where("_split").select("id", "_b", "seq", "tmp", "_c").repartition("id", "_b").sortWithinPartitions("id", "_b", "seq")
     summaries = by_bucket.mapInPandas(_summarise(delay, "id"), _SUMMARY)
     entries = (summaries.repartition("id").sortWithinPartitions("id", "_b")
                .mapInPandas(_fold, _ENTRY))
 
-    heads = entries.select("id", "_b", F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("seq"),
-                           F.lit(None).cast("double").alias("tmp"), F.lit(None).cast("long").alias("_c"),
-                           "d_in", "prev_tmp", "is_last")
-    rows = kept.select("*", F.lit(None).cast("long").alias("d_in"),
-                       F.lit(None).cast("double").alias("prev_tmp"),
-                       F.lit(None).cast("boolean").alias("is_last"))
-    replay = (heads.unionByName(rows).repartition("id", "_b")
+    heads = entries.select("id", "_b", F.lit(0).alias("_kind"), "d_in", "prev_tmp", "is_last")
+    rows = kept.select("id", "_b", F.lit(1).alias("_kind"), "seq", "tmp", "_c")
+    replay = (rows.unionByName(heads, allowMissingColumns=True).repartition("id", "_b")
               .sortWithinPartitions("id", "_b", "_kind", "seq")
-              .mapInPandas(_replay(delay, "id"), "id string, _due long"))
+              .mapInPandas(_replay(delay), "id string, _due long"))
     return replay.select(F.col("id").alias(key), F.timestamp_micros("_due").alias("fired_at"))
