@@ -96,6 +96,18 @@ def test_late_windows(spark, readings, scratch, size, slide, slices):
     assert rows_of(delivered(spark, scratch, "late").select(*late.columns)) == rows_of(late)
 
 
+def test_windows_of_one_batch_are_not_merged_again(spark, scratch):
+    """One reading a second; the first batch has no usable time, and only windows around a cut are counted by two batches."""
+    rows = [(seq, f"th_{seq % 2}", None if seq < 300 else seq, 20.0) for seq in range(900)]
+    table = spark.createDataFrame(rows, "seq long, id string, ts long, tmp double")
+    replay(spark, table, "seq", scratch, lambda s: keyed.late_windows(s, scratch, 30, 5), 3)
+    counts = lateness.window_counts_with_watermark(event_time_readings(table), 30, 2, 2, 5)
+    found = keyed.window_state(spark, scratch).current()
+    assert rows_of(found.select(*counts.columns)) == rows_of(counts)
+    merged = delivered(spark, scratch, "windows").agg(F.min("window_end"), F.max("window_start"), F.count("*")).first()
+    assert merged[0] > 599 - 4 and merged[1] <= 895 and merged[2] < found.count() / 4
+
+
 def test_routes_are_separate_outputs_of_one_pass(spark, readings, scratch):
     read = spark.sparkContext.accumulator(0)
 

sliding_late_counts_stream: merge only windows that batches share

Symptom: Reading the table of windows grouped every window of every batch by key to find its latest count, and a task held all of its windows in memory for that.
Evidence: On 505,000 readings 1,994,766 rows went into that step and 1,994,398 came out. Only windows around the end of a batch are ever counted by a second one.
Fix: Windows that only one batch can count are written apart as final and read as they are. Only the others are looked up, merged and grouped.
Effect: at 1 GB of input CPU 2434 -> 1888 s, shuffle 10.94 -> 7.28 GB, spill 0.84 -> 0.00 GB, read 17.32 -> 15.98 GB, longest task 54 -> 12 s, peak JVM execution memory of a task 973 -> 570 MB; at 6 GB of input CPU 16907 -> 7954 s, shuffle 65.13 -> 43.14 GB, spill 30.28 -> 1.03 GB, read 102.32 -> 97.64 GB, longest task 66 -> 28 s, peak JVM execution memory of a task 1275 -> 705 MB; with hot keys, at 1 GB of input CPU 2728 -> 1660 s, shuffle 9.81 -> 6.70 GB, spill 0.73 -> 0.00 GB, read 16.98 -> 15.68 GB, longest task 61 -> 9 s, peak JVM execution memory of a task 973 -> 570 MB.

@@ -16,7 +16,7 @@ from tidewater.functions.strings import valid_double
 from tidewater.operators import alerts, lateness, words
 from tidewater.sources.tables import event_time_readings
 from tidewater.streaming import upserts
-from tidewater.streaming.carried import KeyedState, in_order
+from tidewater.streaming.carried import KeyedState, delivered, in_order
 
 
 def _after(clock: Column, seconds: int) -> Column:
@@ -141,11 +141,28 @@ def counted_up(counts: DataFrame, earlier: DataFrame, keys: list[str]) -> DataFr
     return counts.join(before, keys, "left").withColumn("ct", F.col("ct") + F.coalesce("_before", F.lit(0))).drop("_before")
 
 
+class WindowTable(KeyedState):
+    """Counts of windows.  Those that only one batch can count lie apart, as there is nothing to merge or look up for them."""
+
+    def __init__(self, spark: SparkSession, work: str):
+        super().__init__(spark, f"{work}/windows", ["id", "window_start", "window_end"],
+                         "id string, window_start long, window_end long, ct long")
+        self.work = work
+
+    def write_final(self, counts: DataFrame, batch_id: int) -> None:
+        """Keep counts of windows that no other batch adds to."""
+        upserts.batch_writer(f"{self.work}/final_windows")(counts, batch_id)
+
+    def current(self) -> DataFrame:
+        return super().current().unionByName(delivered(self.spark, self.work, "final_windows"))
+
+
 def late_windows(readings: DataFrame, work: str, size: int, slide: int | None = None, delay: int = 2, allowed: int = 2) -> StreamingQuery:
-    """Counts per sensor and event-time window as upserts to ``windows``, and readings that no window took to ``late``.
+    """Counts per sensor and event-time window as upserts (see ``window_state``), and readings that no window took to ``late``.
 
     The watermark follows every single reading: the largest event time before it, of all sensors, minus ``delay``.
-    That time is carried from batch to batch.  A batch adds to the windows that it may still find open; no other counts are read.
+    That time is carried from batch to batch.  Most windows begin after all event times of earlier batches and close before
+    the batch ends, so their counts are final.  The others are added to what earlier batches counted.
     """
     windows = window_state(readings.sparkSession, work)
     largest = KeyedState(readings.sparkSession, f"{work}/largest", ["job"], "job string, seq long, ts long")
@@ -155,25 +172,33 @@ def late_windows(readings: DataFrame, work: str, size: int, slide: int | None =
         before = largest.before(batch_id)
         seen = next((row["ts"] for row in before.collect()), None)
         carried = before.select("seq", F.lit(None).cast("string").alias("id"), "ts", F.lit(None).cast("double").alias("tmp"))
+        latest = rows.unionByName(carried).agg(F.max("seq").alias("seq"), F.max("ts").alias("ts")).where("seq is not null")
+        largest.write(latest.select(F.lit("all").alias("job"), "seq", "ts"), batch_id)
+        reached = next((row["ts"] for row in largest.before(batch_id + 1).collect()), None)
         marked = lateness.with_watermark(rows.unionByName(carried), delay).where(F.col("id").isNotNull()).persist()
         try:
             upserts.batch_writer(f"{work}/late")(lateness.rejected_rows(marked, size, slide, allowed), batch_id)
-            added = lateness.accepted_counts(lateness.assign_windows(marked, size, slide), allowed).withColumn("changed", F.lit(True))
+            pairs = lateness.assign_windows(marked, size, slide)
+            closed = F.lit(reached).cast("long") - delay - allowed
+            final = (F.col("window_end") <= closed) & (F.lit(True) if seen is None else F.col("window_start") > seen)
+            windows.write_final(lateness.accepted_counts(pairs.where(final), allowed), batch_id)
+            # Only readings near the ends of the batch's time lie in windows that other batches count too.
+            near = (F.col("ts") > closed - size) | (F.lit(False) if seen is None else F.col("ts") < seen + size)
+            shared = lateness.assign_windows(marked.where(near), size, slide).where(~final)
+            added = lateness.accepted_counts(shared, allowed).withColumn("changed", F.lit(True))
             still_open = F.lit(True) if seen is None else F.col("window_end") > seen - delay - allowed
             known = windows.before(batch_id).where(still_open).withColumn("changed", F.lit(False))
             merged = added.unionByName(known).groupBy(*windows.keys).agg(F.sum("ct").alias("ct"), F.bool_or("changed").alias("changed"))
             windows.write(merged.where("changed").drop("changed"), batch_id)
-            latest = rows.unionByName(carried).agg(F.max("seq").alias("seq"), F.max("ts").alias("ts")).where("seq is not null")
-            largest.write(latest.select(F.lit("all").alias("job"), "seq", "ts"), batch_id)
         finally:
             marked.unpersist()
 
     return in_order(readings, "seq", work, step, "late_windows")
 
 
-def window_state(spark: SparkSession, work: str) -> KeyedState:
+def window_state(spark: SparkSession, work: str) -> WindowTable:
     """The table of counts that ``late_windows`` keeps."""
-    return KeyedState(spark, f"{work}/windows", ["id", "window_start", "window_end"], "id string, window_start long, window_end long, ct long")
+    return WindowTable(spark, work)
 
 
 def document_counts(rows: DataFrame, order: str, work: str, keys: list[str], schema: str, write,
